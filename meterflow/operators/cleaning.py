@@ -87,9 +87,10 @@ def despike_mad(df: DataFrame, key: str, col: str, z: float = DESPIKE_Z,
     value. Adds the boolean ``is_spike``.
     """
     med = series_median(df, key, col, "_med")
-    with_med = df.join(med, key, "left")
-    mad = series_median(with_med, key, F.abs(F.col(col) - F.col("_med")), "_mad")
-    out = with_med.join(mad, key, "left")
+    stats = (df.select(key, col).join(med, key)
+             .groupBy(key).agg(F.first("_med").alias("_med"),
+                               F.median(F.abs(F.col(col) - F.col("_med"))).alias("_mad")))
+    out = df.join(stats, key, "left")
     mad_eff = F.when(F.col("_mad") == 0, F.lit(zero_mad)).otherwise(F.col("_mad"))
     robust = F.abs(F.col(col) - F.col("_med")) / (F.lit(scale) * mad_eff)
     spike = F.coalesce(F.col(col).isNotNull() & (robust > F.lit(z)), F.lit(False))
