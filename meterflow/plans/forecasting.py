@@ -10,6 +10,7 @@ from meterflow.operators import forecasting as fc
 from meterflow.operators.features import FEATURES, TARGET
 from meterflow.operators.stats import equal_width_bin
 from meterflow.plans.features import features_frame
+from meterflow.plans.inputs import reused
 from meterflow.sources.store import Store
 
 CHART_MODELS = (("Seasonal-naive", "seasonal_naive"), ("Ridge regression", "ridge"))
@@ -23,7 +24,8 @@ def supervised_frame(spark, tables_dir):
 
 
 def split_frame(spark, tables_dir):
-    return fc.chronological_split(supervised_frame(spark, tables_dir))
+    """Supervised rows with their split, materialised once: every model reads them."""
+    return reused(fc.chronological_split(supervised_frame(spark, tables_dir)))
 
 
 def supervised_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +72,9 @@ def mlp_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pred.select("source_id", "time", "actual", "prediction")
 
 
-def forecast_frame(spark: SparkSession, tables_dir: str, with_mlp: bool = True) -> DataFrame:
+def forecast_frame(spark: SparkSession, tables_dir: str, with_mlp: bool = True, split=None) -> DataFrame:
     """Hold-out rows with the actual load and each model's prediction (wide)."""
-    split = split_frame(spark, tables_dir)
+    split = split if split is not None else split_frame(spark, tables_dir)
     test = split.filter(F.col("split") == "test").select(
         "source_id", "time", F.col(TARGET).alias("actual"), F.col("lag_168h").alias("seasonal_naive"))
     ridge = fc.ridge_predict(split, fc.ridge_fit(split)).select(
@@ -121,7 +123,8 @@ def best_model_of(metrics: DataFrame, split: DataFrame) -> DataFrame:
 
 def best_model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = split_frame(spark, tables_dir)
-    return best_model_of(fc.forecast_metrics(forecast_frame(spark, tables_dir)), split)
+    table = reused(forecast_frame(spark, tables_dir, split=split))
+    return best_model_of(fc.forecast_metrics(table), split)
 
 
 def best_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,10 +194,11 @@ def lookback_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit all three models per meter, store forecasts, evaluation summary and model report."""
     store = Store.for_input(spark, tables_dir)
-    store.replace(forecast_frame(spark, tables_dir), "forecasts")
+    split = split_frame(spark, tables_dir)
+    store.replace(forecast_frame(spark, tables_dir, split=split), "forecasts")
     table = store.read(spark, "forecasts")
     store.replace(fc.forecast_metrics(table), "evaluation_summary")
     metrics = store.read(spark, "evaluation_summary")
-    best = best_model_of(metrics, split_frame(spark, tables_dir))
+    best = best_model_of(metrics, split)
     store.replace(best.coalesce(1), "model_stats_json", fmt="json")
     return metrics.select("source_id", "model", "mae", "rmse", "mape")

@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.timeparse import parse_utc
 from meterflow.operators import cleaning as cl
-from meterflow.session import prepare
+from meterflow.session import prepare, ship_package, work_root
 from meterflow.sources.tables import read_raw
 
 SPECS = {"consumption": cl.CONSUMPTION, "generation": cl.GENERATION, "weather": cl.WEATHER}
 RAW_OF = {"consumption": "meter_readings", "generation": "turbine_scada", "weather": "weather_obs"}
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Materialise a frame that a job reads several times.
+
+    A reliable checkpoint into the cluster's checkpoint folder: it is computed
+    once, survives lost executors and cuts the lineage the later stages replan.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare(spark)
+    ship_package(spark)
     return read_raw(spark, tables_dir, name)
 
 

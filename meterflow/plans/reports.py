@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from meterflow.functions import calendar as cal
 from meterflow.functions.energy import RATED_KW
 from meterflow.operators.stats import pearson
+from meterflow.operators import rollups as ru
 from meterflow.plans import inputs
+from meterflow.plans.inputs import reused
 from meterflow.plans.features import features_frame
 from meterflow.plans.rollups import daily_frame, generation_daily_frame, monthly_frame
 from meterflow.sources.store import Store
 
 EVENING_HOURS = (17, 21)
+FEATURE_STATS_SCHEMA = (
+    "source_id long, hourly_rows long, daily_rows long, monthly_rows long, par_mean double, "
+    "load_factor_mean double, median_peak_hour int, evening_peak_share double, daily_total_mean_kwh double")
 SELECTION = {"lo": "2024-01-01", "hi": "2024-06-30", "day_type": "Weekend"}
 CIRCUITS = (("Kitchen", "sub_kitchen_kwh"), ("Laundry", "sub_laundry_kwh"), ("Climate", "sub_climate_kwh"))
 
 
 def feature_stats_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = daily_frame(spark, tables_dir)
-    hourly_n = features_frame(spark, tables_dir).groupBy("source_id").agg(
+    feats = reused(features_frame(spark, tables_dir))
+    daily = ru.daily_rollup(feats)
+    hourly_n = feats.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("hourly_rows"))
-    monthly_n = monthly_frame(spark, tables_dir).groupBy("source_id").agg(
+    monthly_n = ru.monthly_rollup(feats).groupBy("source_id").agg(
         F.count(F.lit(1)).alias("monthly_rows"))
     lo, hi = EVENING_HOURS
     d = daily.groupBy("source_id").agg(
@@ -44,14 +50,15 @@ def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter summary of the feature tables; also written as a JSON report."""
     store = Store.for_input(spark, tables_dir)
     store.replace(feature_stats_frame(spark, tables_dir).coalesce(1), "feature_stats_json", fmt="json")
-    return feature_stats_frame(spark, tables_dir)
+    return store.read(spark, "feature_stats_json", fmt="json", schema=FEATURE_STATS_SCHEMA)
 
 
 def weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter Pearson r of load with temperature (hourly, daily) and of daily energy with HDH."""
-    hourly = features_frame(spark, tables_dir).groupBy("source_id").agg(
+    feats = reused(features_frame(spark, tables_dir))
+    hourly = feats.groupBy("source_id").agg(
         F.round(pearson(F.col("active_power_kwh"), F.col("tavg_c")), 3).alias("r_load_temp_hourly"))
-    daily = daily_frame(spark, tables_dir)
+    daily = ru.daily_rollup(feats)
     with_t = F.col("temp_c").isNotNull()
     d = daily.groupBy("source_id").agg(
         F.round(pearson(F.col("mean_kw"), F.col("temp_c")), 3).alias("r_load_temp_daily"),

@@ -53,3 +53,37 @@ def store_root(spark: SparkSession, tables_dir: str) -> str:
         return explicit.rstrip("/")
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/meterflow-store/{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``meterflow`` importable on executors for Python-side operators.
+
+    Equivalent of ``spark-submit --py-files``: once per application the package
+    is zipped into the work folder and added with ``addPyFile``. Skipped when
+    the work folder is not on a local path (clusters install the package).
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = work_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if not local.startswith("/"):
+        _SHIPPED.add(app)
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, f"meterflow-{app}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
