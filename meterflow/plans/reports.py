@@ -198,3 +198,46 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.join(rep, "source_id", "left").join(best, "source_id", "left").select(
         "source_id", "daily_total_mean_kwh", "median_peak_hour", "evening_peak_share", "par_mean",
         "load_factor_mean", "completeness", "best_model", "best_mape", "rmse_gain_pct")
+
+
+DATE_RANGE = ("2024-01-01", "2024-03-31")
+SAMPLE_ROWS, SAMPLE_SEED = 5000, 1
+
+
+def filter_date_range(spark: SparkSession, tables_dir: str, lo: str = DATE_RANGE[0],
+                      hi: str = DATE_RANGE[1]) -> DataFrame:
+    """Hourly feature rows whose UTC date lies in [lo, hi], every hour of hi included.
+
+    Written as a half-open timestamp range so the predicate reaches the scan of
+    a stored feature table and its month partitions.
+    """
+    t = F.col("time")
+    lo_ts = F.lit(lo).cast("timestamp")
+    hi_ts = F.lit(hi).cast("timestamp") + F.expr("INTERVAL 1 DAY")
+    return features_frame(spark, tables_dir).filter((t >= lo_ts) & (t < hi_ts)).select(
+        "source_id", "time", "active_power_kwh", "is_weekend")
+
+
+def filter_day_type(spark: SparkSession, tables_dir: str, day_type: str = "Weekday") -> DataFrame:
+    """Hourly feature rows of all days, weekdays only or weekends only."""
+    f = features_frame(spark, tables_dir)
+    if day_type == "Weekday":
+        f = f.filter(F.col("is_weekend") == 0)
+    elif day_type == "Weekend":
+        f = f.filter(F.col("is_weekend") == 1)
+    return f.select("source_id", "time", "active_power_kwh", "is_weekend")
+
+
+def bounded_sample(spark: SparkSession, tables_dir: str, n: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Per turbine at most ``n`` seeded random rows with wind speed and power, for scatter plots.
+
+    Rows are ranked per turbine by a hash of (seed, turbine, time): a uniform
+    draw without replacement that does not depend on partitioning.
+    """
+    from pyspark.sql import Window
+    g = inputs.cleaned(spark, tables_dir, "generation").filter(
+        F.col("wind_speed_ms").isNotNull() & F.col("power_kw").isNotNull())
+    r = F.xxhash64(F.lit(seed), F.col("source_id"), F.unix_micros("time"))
+    w = Window.partitionBy("source_id").orderBy(r, "time")
+    return (g.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+            .select("source_id", "time", "wind_speed_ms", "power_kw"))
