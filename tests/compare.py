@@ -14,7 +14,9 @@ def duck_rows(con, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
+        return None
+    if not isinstance(v, (list, tuple, dict)) and not hasattr(v, "__len__") and pd.isna(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
