@@ -61,14 +61,13 @@ def dedup_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` value.
 
     Rows sharing keys and order value are copies, so the choice among them does
-    not matter. The kept row stays even if its measures are NULL. This is a
-    grouped ``min_by``, which Spark aggregates partially before the shuffle, so
-    re-deliveries collapse map-side and no key is ever buffered whole.
+    not matter. The kept row stays even if its measures are NULL. Written as
+    ``row_number() = 1``, which Spark plans with a partial group limit before
+    the shuffle, so re-deliveries collapse map-side; the keys include the
+    timestamp, so a busy series spreads over all partitions.
     """
-    rest = [c for c in df.columns if c not in keys]
-    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_kept"))
-    return kept.select(*[F.col(c) if c in keys else F.col(f"_kept.{c}").alias(c)
-                         for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(F.col(order))
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
 
 
 def series_median(df: DataFrame, key: str | list[str], value: Column | str, name: str) -> DataFrame:

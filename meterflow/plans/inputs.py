@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ RAW_OF = {"consumption": "meter_readings", "generation": "turbine_scada", "weath
 def reused(df: DataFrame) -> DataFrame:
     """Materialise a frame that a job reads several times.
 
-    A reliable checkpoint into the cluster's checkpoint folder: it is computed
-    once, survives lost executors and cuts the lineage the later stages replan.
+    Written once as Parquet into a fresh folder under the cluster's checkpoint
+    folder and read back: later stages read columnar files instead of
+    replanning the lineage, and the files survive lost executors.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{work_root(df.sparkSession)}/meterflow-reuse/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,6 +63,6 @@ def cleaned(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
 
 def cleaned_with_report(spark: SparkSession, tables_dir: str, dataset: str) -> tuple[DataFrame, DataFrame]:
     spec = SPECS[dataset]
-    d = despiked(spark, tables_dir, dataset)
+    d = reused(despiked(spark, tables_dir, dataset))
     clean = cl.clean_despiked(d, spec)
     return clean, cl.cleaning_stats(d, clean, spec, dataset)
