@@ -10,7 +10,7 @@ with the readings, not with the grid.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,6 @@ class SeriesSpec:
     start: str = GRID_START
     end: str = GRID_END
     limit: int = GAP_LIMIT
-    extra: dict = field(default_factory=dict)
 
     @property
     def grid_rows(self) -> int:
