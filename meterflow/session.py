@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -29,16 +31,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored tables and streaming checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder already
-    set on the context). Only when neither is set, as in a local test session,
-    a fresh folder is created and registered as the checkpoint folder.
+    The folder that ``spark.checkpoint.dir`` names, or else the one set on the
+    context. Only a local session without either gets a folder of its own:
+    on a cluster each executor would write to a disk that no other one sees.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="meterflow-")
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
@@ -62,28 +65,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``meterflow`` importable on executors for Python-side operators.
 
     Equivalent of ``spark-submit --py-files``: once per application the package
-    is zipped into the work folder and added with ``addPyFile``. Skipped when
-    the work folder is not on a local path (clusters install the package).
+    is zipped on the driver and handed to Spark, which serves it to executors.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    root = work_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if not local.startswith("/"):
-        _SHIPPED.add(app)
+    if sc.applicationId in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, f"meterflow-{app}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for base, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
-    _SHIPPED.add(app)
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="meterflow-ship-"), "meterflow"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
