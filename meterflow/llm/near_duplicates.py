@@ -25,6 +25,7 @@ from meterflow.sources.tables import table_path
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SIDE, WIDTH = 16, 3
+PAIRS_PER_ENTRY = 32
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2 * SIDE * WIDTH, 2), dtype=np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_hash string, left array<long>, right array<long>"
@@ -126,8 +127,9 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
     Each round compares them with one leader instead. What that joins is one
     component; a table stays in play only for members of different components,
     without its leader, and the next leader comes from its smallest component.
-    Once the pairs left between components are no more than a few per entry,
-    they are compared outright, so no link is lost.
+    Once the pairs left between components are few enough for each entry, they
+    are compared outright, so no link is lost. How many are few enough doubles
+    with each round, so the rounds grow with the logarithm of a table's size.
     """
     entries = _table_entries(unique)
     tables = entries.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("leader"), F.count("n").alias("size")).filter("size > 1")
@@ -138,7 +140,7 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
     sets = scratch.save(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _sets, "doc_id long, shingles array<long>"))
     links = _confirmed(pairs, sets, scratch)
-    seen = pairs
+    seen, few = pairs, PAIRS_PER_ENTRY
     entries = entries.filter("doc != leader.doc").select("key", "doc", "n")
     while True:
         roots = components(links, scratch)
@@ -152,7 +154,7 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
         across, left = tables.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2), F.sum("all")).first()
         if not left:
             return links
-        if across <= 4 * left:
+        if across <= few * left:
             other = entries.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
             met = entries.join(other, "key").filter("doc < b and root != root_b").select(
                 F.col("doc").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
@@ -161,10 +163,10 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
                 F.least("doc", "least.first.doc").alias("a"), F.greatest("doc", "least.first.doc").alias("b"),
                 F.col("n").alias("n_a"), F.col("least.first.n").alias("n_b"))
         pairs = scratch.save(_sized(met).join(seen, ["a", "b"], "left_anti"))
-        links = links.unionByName(_confirmed(pairs, sets, scratch))
-        if across <= 4 * left:
+        links = scratch.save(links.unionByName(_confirmed(pairs, sets, scratch)))
+        if across <= few * left:
             return links
-        seen = seen.unionByName(pairs)
+        seen, few = scratch.save(seen.unionByName(pairs)), 2 * few
         entries = entries.filter("doc != least.first.doc").select("key", "doc", "n")
 
 
