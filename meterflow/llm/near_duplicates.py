@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import components
@@ -93,13 +93,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) with the Jaccard distance of their whole shingle sets, and whether it makes a link."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return scratch.save(both.filter(100 * common >= SIMILARITY_PERCENT * union).select("a", "b"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"),
+        F.size(F.array_intersect("set_a", "set_b")).alias("common"))
+    union = F.col("n_a") + F.col("n_b") - F.col("common")
+    return scratch.save(both.select("a", "b", (1 - F.col("common") / union).alias("distance"),
+                                    (100 * F.col("common") >= SIMILARITY_PERCENT * union).alias("linked")))
+
+
+def _apart(one: str, other: str) -> Column:
+    """Whether the distances of two documents to a third one rule a link between them out."""
+    most = 1 - SIMILARITY_PERCENT / 100 + 1e-9
+    return (F.col(f"{one}.low") - F.col(f"{other}.high") > most) | (F.col(f"{other}.low") - F.col(f"{one}.high") > most)
 
 
 def _sized(pairs: DataFrame) -> DataFrame:
@@ -127,7 +135,9 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
     Each round compares them with one leader instead. What that joins is one
     component; a table stays in play only for members of different components,
     without its leader, and the next leader comes from its smallest component.
-    Once the pairs left between components are few enough for each entry, they
+    The distances to the first leader rule most other pairs out, as those of
+    near copies to anything else are nearly the same. Once the pairs left
+    between components are few enough for each entry, they
     are compared outright, so no link is lost. How many are few enough doubles
     with each round, so the rounds grow with the logarithm of a table's size.
     """
@@ -139,14 +149,20 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
     wanted = entries.select(F.col("doc").alias("doc_id")).distinct()
     sets = scratch.save(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _sets, "doc_id long, shingles array<long>"))
-    links = _confirmed(pairs, sets, scratch)
+    compared = _compared(pairs, sets, scratch)
+    links = compared.filter("linked").select("a", "b")
+    # How far each member is from the leader: known, or at least what their sizes tell.
+    members = entries.filter("doc != leader.doc").join(
+        compared, (F.col("leader.doc") == F.col("a")) & (F.col("doc") == F.col("b")), "left")
+    by_size = 1 - F.least("n", "leader.n") / F.greatest("n", "leader.n")
+    entries = members.select("key", F.struct(
+        "doc", "n", F.coalesce("distance", by_size).alias("low"), F.coalesce("distance", F.lit(1.0)).alias("high")).alias("one"))
     seen, few = pairs, PAIRS_PER_ENTRY
-    entries = entries.filter("doc != leader.doc").select("key", "doc", "n")
     while True:
         roots = components(links, scratch)
-        grouped = entries.join(roots, F.col("doc") == F.col("node"), "left").select(
-            "key", "doc", "n", F.coalesce("root", "doc").alias("root"))
-        sizes = grouped.groupBy("key", "root").agg(F.count("n").alias("size"), F.min(F.struct("doc", "n")).alias("first"))
+        grouped = entries.join(roots, F.col("one.doc") == F.col("node"), "left").select(
+            "key", "one", F.coalesce("root", "one.doc").alias("root"))
+        sizes = grouped.groupBy("key", "root").agg(F.count("one").alias("size"), F.min("one").alias("first"))
         tables = sizes.groupBy("key").agg(
             F.sum("size").alias("all"), F.sum(F.col("size") * F.col("size")).alias("within"), F.max("size").alias("most"),
             F.min(F.struct("size", "first", "root")).alias("least")).filter("all > most")
@@ -155,19 +171,19 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
         if not left:
             return links
         if across <= few * left:
-            other = entries.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            met = entries.join(other, "key").filter("doc < b and root != root_b").select(
-                F.col("doc").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
+            other = entries.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"))
+            met = entries.join(other, "key").filter("one.doc < other.doc and root != other_root")
         else:
-            met = entries.filter("root != least.root").select(
-                F.least("doc", "least.first.doc").alias("a"), F.greatest("doc", "least.first.doc").alias("b"),
-                F.col("n").alias("n_a"), F.col("least.first.n").alias("n_b"))
+            met = entries.filter("root != least.root").withColumn("other", F.col("least.first"))
+        met = met.filter(~_apart("one", "other")).select(
+            F.least("one.doc", "other.doc").alias("a"), F.greatest("one.doc", "other.doc").alias("b"),
+            F.col("one.n").alias("n_a"), F.col("other.n").alias("n_b"))
         pairs = scratch.save(_sized(met).join(seen, ["a", "b"], "left_anti"))
-        links = scratch.save(links.unionByName(_confirmed(pairs, sets, scratch)))
+        links = scratch.save(links.unionByName(_compared(pairs, sets, scratch).filter("linked").select("a", "b")))
         if across <= few * left:
             return links
         seen, few = scratch.save(seen.unionByName(pairs)), 2 * few
-        entries = entries.filter("doc != least.first.doc").select("key", "doc", "n")
+        entries = entries.filter("one.doc != least.first.doc").select("key", "one")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
