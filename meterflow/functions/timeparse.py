@@ -14,7 +14,7 @@ def parse_utc(text: Column) -> Column:
 
     The fields are cut out with one pattern and assembled with
     ``try_make_timestamp`` in the written offset (UTC when absent or 'Z'), so
-    month 13 or hour 99 give NULL instead of rolling over.
+    month 13, hour 99 or second 60 give NULL instead of rolling over.
     """
     parts = [F.regexp_extract(text, OBS_TIME_PATTERN, i) for i in range(1, 5)]
     date, hm, sec, off = parts
@@ -25,4 +25,4 @@ def parse_utc(text: Column) -> Column:
     second = F.when(sec == "", F.lit(0)).otherwise(F.substring(sec, 2, 2).cast("int"))
     zone = F.when((off == "") | (off == "Z"), F.lit("+00:00")).otherwise(off)
     ts = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(16,6)"), zone)
-    return F.when(ok, ts)
+    return F.when(ok & (second < 60), ts)

@@ -137,26 +137,26 @@ def feature_view(clean_load: DataFrame) -> DataFrame:
 
 
 def exponential_smoothing(df: DataFrame, key: str, value: str, alpha: float = 0.28,
-                          time: str = "time", name: str = "smoothed", horizon: int = 160) -> DataFrame:
+                          time: str = "time", name: str = "smoothed", block: int = 128) -> DataFrame:
     """y = (1 - alpha) * previous y + alpha * x, started by the first non-NULL x (y = x).
 
     A NULL x keeps the previous y; rows before the first value are NULL. Steps
-    are rows. Instead of a sequential loop, each value's y is a bounded window
-    over the series' non-NULL values: y_c = sum_j alpha (1-alpha)^(c-j) x_j plus
-    (1-alpha)^c x_1 for the first value. Values more than ``horizon`` steps back
-    weigh (1-alpha)^horizon (below 1e-22 for the defaults), under double
-    resolution, so the frame is cut there and the work stays linear.
+    are rows. Values are smoothed within blocks of ``block`` values; what earlier
+    blocks left, faded by the values since, is then added. No value is cut off,
+    whatever the weight.
     """
-    beta = 1.0 - alpha
+    beta = F.lit(1.0 - alpha)
     run = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     x = F.col(value)
     rows = df.withColumn("_c", F.count(x).over(run))
-    vals = rows.filter(x.isNotNull()).select(key, "_c", x.alias("_x"))
-    frame = Window.partitionBy(key).orderBy("_c").rowsBetween(-(horizon - 1), 0)
-    terms = F.collect_list(F.col("_x") * F.lit(alpha)).over(frame)
-    head = F.first(F.col("_x")).over(Window.partitionBy(key).orderBy("_c")
-                                     .rowsBetween(Window.unboundedPreceding, 0))
-    start = F.when(F.col("_c") <= horizon, head * F.pow(F.lit(beta), F.col("_c"))).otherwise(F.lit(0.0))
-    smoothed = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc * F.lit(beta) + t) + start
-    vals = vals.select(key, "_c", smoothed.alias(name))
-    return rows.join(vals, [key, "_c"], "left").drop("_c")
+    fold = lambda terms, fade: F.aggregate(terms, F.lit(0.0), lambda acc, t: acc * fade + t)
+    term = F.when(F.col("_c") == 1, x).otherwise(x * alpha)
+    vals = rows.filter(x.isNotNull()).select(key, "_c", term.alias("_t"), F.floor((F.col("_c") - 1) / block).alias("_block"))
+    inside = Window.partitionBy(key, "_block").orderBy("_c").rowsBetween(Window.unboundedPreceding, 0)
+    vals = vals.withColumn("_own", fold(F.collect_list("_t").over(inside), beta))
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = vals.groupBy(key, "_block").agg(F.max_by("_own", "_c").alias("_last")).select(
+        key, "_block", fold(F.collect_list("_last").over(before), F.pow(beta, F.lit(block))).alias("_carried"))
+    faded = F.col("_carried") * F.pow(beta, F.col("_c") - F.col("_block") * block)
+    smoothed = vals.join(carried, [key, "_block"]).select(key, "_c", (F.col("_own") + faded).alias(name))
+    return rows.join(smoothed, [key, "_c"], "left").drop("_c")

@@ -184,7 +184,7 @@ def mlp_forecast(scaled: DataFrame, key: str = "source_id", min_train: int = 100
     """Per series network trained on scaled train rows, predicting the test rows.
 
     Returns (key, time, actual, prediction, weights) with the network weights as
-    JSON on every row of the series; rerunning gives the same predictions.
+    JSON on the first row of the series; rerunning gives the same predictions.
     """
     cols = [key, "time", "split", *FEATURES, TARGET]
 
@@ -203,7 +203,7 @@ def mlp_forecast(scaled: DataFrame, key: str = "source_id", min_train: int = 100
         pred = net.predict(test[list(FEATURES)].to_numpy(dtype=float))
         return pd.DataFrame({key: test[key].to_numpy(), "time": test["time"].to_numpy(),
                              "actual": test[TARGET].to_numpy(dtype=float), "prediction": pred,
-                             "weights": net.export()})
+                             "weights": [net.export(), *[None] * (len(test) - 1)]})
 
     schema = f"{key} long, time timestamp, actual double, prediction double, weights string"
     return scaled.select(*cols).groupBy(key).applyInPandas(fit, schema)

@@ -27,7 +27,7 @@ def _store_clean(spark: SparkSession, tables_dir: str, dataset: str, by_month: b
         store.replace(clean, name, partition_by=["ym"])
     else:
         store.replace(clean, name)
-    store.replace(report.coalesce(1), f"cleaning_report_{dataset}", fmt="json")
+    store.replace(report, f"cleaning_report_{dataset}", fmt="json")
     cols = [f.name for f in CLEAN_SCHEMAS[dataset].fields]
     return store.read(spark, name).select(*cols)
 

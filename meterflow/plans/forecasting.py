@@ -68,7 +68,7 @@ def mlp_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = fc.standard_scale(split_frame(spark, tables_dir))
     store.replace(fc.mlp_forecast(scaled), "mlp_predictions")
     pred = store.read(spark, "mlp_predictions")
-    store.replace(pred.select("source_id", "weights").dropDuplicates(["source_id"]), "mlp_weights")
+    store.replace(pred.select("source_id", "weights").filter("weights is not null"), "mlp_weights")
     return pred.select("source_id", "time", "actual", "prediction")
 
 
@@ -130,7 +130,7 @@ def best_model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter best model by rounded RMSE, gain over naive and split facts; JSON report."""
     store = Store.for_input(spark, tables_dir)
-    store.replace(best_model_frame(spark, tables_dir).coalesce(1), "model_stats_json", fmt="json")
+    store.replace(best_model_frame(spark, tables_dir), "model_stats_json", fmt="json")
     schema = ("source_id long, best_model string, best_rmse double, best_mape double, rmse_gain_pct double, "
               "split_date date, train_hours long, test_hours long, test_days int")
     return store.read(spark, "model_stats_json", fmt="json", schema=schema)
@@ -200,5 +200,5 @@ def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.replace(fc.forecast_metrics(table), "evaluation_summary")
     metrics = store.read(spark, "evaluation_summary")
     best = best_model_of(metrics, split)
-    store.replace(best.coalesce(1), "model_stats_json", fmt="json")
+    store.replace(best, "model_stats_json", fmt="json")
     return metrics.select("source_id", "model", "mae", "rmse", "mape")

@@ -195,7 +195,11 @@ def advance_marks(candidates: DataFrame, sources: DataFrame, marks: DataFrame, r
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load readings newer than each source's mark, append them, then replace the marks."""
+    """Load readings newer than each source's mark, append them, then replace the marks.
+
+    The marks of the last run apply; the input's only start the first one. A run
+    that stopped between the two writes is repeated without loading a row twice.
+    """
     store = Store.for_input(spark, tables_dir)
     readings = inputs.raw(spark, tables_dir, "meter_readings")
     sources = inputs.raw(spark, tables_dir, "meter_sources")
@@ -204,7 +208,14 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = readings.filter(in_years).join(sources.select("source_id"), "source_id", "left_semi")
     candidates = cl.dedup_first(known, ["source_id", "time"], "seq_no")
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-    load, marks = advance_marks(candidates, sources, inputs.raw(spark, tables_dir, "ingest_marks"), run_at)
-    store.append(load.select(*RAW_COLUMNS), "ingested_readings")
+    known_marks = inputs.raw(spark, tables_dir, "ingest_marks")
+    if store.exists(spark, "ingest_marks"):
+        known_marks = store.read(spark, "ingest_marks").select(*known_marks.columns)
+    load, marks = advance_marks(candidates, sources, known_marks, run_at)
+    marks = inputs.reused(marks)
+    new = load.select(*RAW_COLUMNS)
+    if store.exists(spark, "ingested_readings"):
+        new = new.join(store.read(spark, "ingested_readings").select("source_id", "time"), ["source_id", "time"], "left_anti")
+    store.append(new.select(*RAW_COLUMNS), "ingested_readings")
     store.replace(marks, "ingest_marks")
     return store.read(spark, "ingest_marks")

@@ -49,7 +49,7 @@ def feature_stats_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter summary of the feature tables; also written as a JSON report."""
     store = Store.for_input(spark, tables_dir)
-    store.replace(feature_stats_frame(spark, tables_dir).coalesce(1), "feature_stats_json", fmt="json")
+    store.replace(feature_stats_frame(spark, tables_dir), "feature_stats_json", fmt="json")
     return store.read(spark, "feature_stats_json", fmt="json", schema=FEATURE_STATS_SCHEMA)
 
 

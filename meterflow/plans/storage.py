@@ -52,7 +52,7 @@ def report_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning statistics saved as a JSON report and reloaded with a declared schema."""
     store = Store.for_input(spark, tables_dir)
     path = store.path("reports/cleaning_report_json")
-    files.write_json(cleaning_report_frame(spark, tables_dir).coalesce(1), path)
+    files.write_json(cleaning_report_frame(spark, tables_dir), path)
     return files.read_json(spark, path, CLEANING_REPORT)
 
 
@@ -236,7 +236,7 @@ def build_feature_counts(spark: SparkSession, store: Store) -> dict[str, int]:
         F.floor(F.median("peak_hour")).cast("int").alias("median_peak_hour"),
         F.round(F.lit(100.0) * F.count_if(F.col("peak_hour").between(17, 21)) / F.count(F.lit(1)), 1)
         .alias("evening_peak_share"), F.round(F.avg("total_kwh"), 1).alias("daily_total_mean_kwh"))
-    store.replace(stats.coalesce(1), "feature_stats_json", fmt="json")
+    store.replace(stats, "feature_stats_json", fmt="json")
     return counts
 
 
@@ -252,7 +252,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> dict[str, int]:
     """Clean, store, features, models, anomalies: each stage reads the previous stage's tables."""
     store = Store.for_input(spark, tables_dir)
     counts = store_facts_counts(spark, tables_dir, store)
-    store.replace(cleaning_report_frame(spark, tables_dir).coalesce(1), "cleaning_report_json", fmt="json")
+    store.replace(cleaning_report_frame(spark, tables_dir), "cleaning_report_json", fmt="json")
     counts.update(build_feature_counts(spark, store))
     feats = store.read(spark, "consumption_features_hourly")
     split = inputs.reused(fc.chronological_split(fc.supervised(feats)))
@@ -265,7 +265,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> dict[str, int]:
     forecasts = store.read(spark, "forecasts")
     counts["evaluation_summary"] = store.replace(fc.forecast_metrics(forecasts), "evaluation_summary")
     from meterflow.plans.forecasting import best_model_of
-    store.replace(best_model_of(store.read(spark, "evaluation_summary"), split).coalesce(1),
+    store.replace(best_model_of(store.read(spark, "evaluation_summary"), split),
                   "model_stats_json", fmt="json")
     load = stored_clean(spark, store, "consumption").select("source_id", "time", "active_power_kwh")
     injected = an.inject_faults(load)
@@ -273,7 +273,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> dict[str, int]:
     counts["anomaly_flags"] = store.replace(flags, "anomaly_flags")
     scored = store.read(spark, "anomaly_flags").join(injected.select("source_id", "time", "truth"),
                                                       ["source_id", "time"])
-    store.replace(an.scores(scored).coalesce(1), "anomaly_stats_json", fmt="json")
+    store.replace(an.scores(scored), "anomaly_stats_json", fmt="json")
     return counts
 
 

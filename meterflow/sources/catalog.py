@@ -11,8 +11,8 @@ from meterflow.functions.timegrid import on_grid
 
 
 def row_count(df: DataFrame, name: str) -> DataFrame:
-    """(table_name, rows) for one table, as a grouped aggregate."""
-    return df.groupBy(F.lit(name).alias("table_name")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    """(table_name, rows) for one table, 0 if it is empty."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
 
 
 def inventory(tables: dict[str, DataFrame]) -> DataFrame:

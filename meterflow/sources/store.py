@@ -23,6 +23,12 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def exists(self, spark: SparkSession, name: str) -> bool:
+        """Whether table ``name`` was written to its end."""
+        sc = spark.sparkContext
+        done = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return done.getFileSystem(sc._jsc.hadoopConfiguration()).exists(done)
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", **options: str) -> int:
         """Replace table ``name`` whole with ``df``; returns the rows written.
