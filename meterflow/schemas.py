@@ -43,6 +43,8 @@ STATIONS = _schema(
     ("country", _S), ("role", _S),
 )
 INGEST_MARKS = _schema(("source", _S), ("last_loaded_ts", _TS), ("updated_at", _TS))
+SUPPLY_POINTS = _schema(("source_id", _L), ("site_id", _L), ("tariff", _S))
+TARIFF_RATES = _schema(("rate_id", _L), ("tariff", _S), ("valid_from", _TS), ("price_kwh", _D))
 
 RAW_TABLES = {
     "meter_readings": METER_READINGS,
@@ -51,6 +53,8 @@ RAW_TABLES = {
     "meter_sources": METER_SOURCES,
     "stations": STATIONS,
     "ingest_marks": INGEST_MARKS,
+    "supply_points": SUPPLY_POINTS,
+    "tariff_rates": TARIFF_RATES,
 }
 
 CLEAN_CONSUMPTION = _schema(

@@ -5,7 +5,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("meter_readings", "turbine_scada", "weather_obs", "meter_sources", "stations", "ingest_marks")
+TABLES = ("meter_readings", "turbine_scada", "weather_obs", "meter_sources", "stations", "ingest_marks",
+          "supply_points", "tariff_rates")
 
 
 def data_dir(sf: str = "sf0.01") -> str:
