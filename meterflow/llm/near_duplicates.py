@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SIDE, WIDTH = 16, 3
 PAIRS_PER_ENTRY = 32
+#: Length of a folded shingle set: 32 numbers of 64 bits.
+FOLDED = 32
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2 * SIDE * WIDTH, 2), dtype=np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_hash string, left array<long>, right array<long>"
@@ -85,12 +87,20 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "n_shingles", "set_hash", "left", "right"])
 
 
+def _folded(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of 64 * FOLDED cells: whether an odd number of shingles falls into it."""
+    cells = np.bincount((mix(shingles) >> np.uint64(32)).astype(np.int64) % (64 * FOLDED), minlength=64 * FOLDED)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo in range(0, batch.num_rows, 256):
             part = batch.slice(lo, 256)
-            sets = [x.view(np.int64) for x in _shingle_sets(part.column(1))]
-            yield pa.record_batch([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+            sets = list(_shingle_sets(part.column(1)))
+            yield pa.record_batch([part.column(0), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+                                   pa.array([_folded(x) for x in sets], pa.list_(pa.int64()))],
+                                  names=["doc_id", "shingles", "folded"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -110,6 +120,15 @@ def _apart(one: str, other: str) -> Column:
     return (F.col(f"{one}.low") - F.col(f"{other}.high") > most) | (F.col(f"{other}.low") - F.col(f"{one}.high") > most)
 
 
+def _too_different(folded: str, other: str, sizes: Column) -> Column:
+    """Whether two folded sets differ in more cells than linked sets of these sizes can differ in shingles.
+
+    Shingles that both sets hold cancel out, so each differing cell stands for at least one that only one set holds.
+    """
+    cells = sum(F.bit_count(F.col(folded)[i].bitwiseXOR(F.col(other)[i])) for i in range(FOLDED))
+    return (100 + SIMILARITY_PERCENT) * cells > (100 - SIMILARITY_PERCENT) * sizes
+
+
 def _sized(pairs: DataFrame) -> DataFrame:
     """Drop pairs whose sizes alone rule the similarity out."""
     return pairs.filter(100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b")).select("a", "b").distinct()
@@ -148,7 +167,7 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
         F.col("leader.doc").alias("a"), F.col("doc").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))))
     wanted = entries.select(F.col("doc").alias("doc_id")).distinct()
     sets = scratch.save(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-        _sets, "doc_id long, shingles array<long>"))
+        _sets, "doc_id long, shingles array<long>, folded array<long>"))
     compared = _compared(pairs, sets, scratch)
     links = compared.filter("linked").select("a", "b")
     # How far each member is from the leader: known, or at least what their sizes tell.
@@ -171,8 +190,11 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
         if not left:
             return links
         if across <= few * left:
-            other = entries.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"))
-            met = entries.join(other, "key").filter("one.doc < other.doc and root != other_root")
+            ones = entries.join(sets.select(F.col("doc_id").alias("doc"), "folded"), F.col("one.doc") == F.col("doc"))
+            others = ones.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"),
+                                 F.col("folded").alias("other_folded"))
+            met = ones.join(others, "key").filter("one.doc < other.doc and root != other_root").filter(
+                ~_too_different("folded", "other_folded", F.col("one.n") + F.col("other.n")))
         else:
             met = entries.filter("root != least.root").withColumn("other", F.col("least.first"))
         met = met.filter(~_apart("one", "other")).select(

@@ -84,6 +84,16 @@ def test_chains_of_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()} == root
 
 
+def test_folded_sets_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    for size in (1, 50, 3000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[: size // 2], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64)]))
+        cells = np.bitwise_count((near_duplicates._folded(one) ^ near_duplicates._folded(other)).view(np.uint64)).sum()
+        assert cells <= len(np.setxor1d(one, other))
+        assert not (near_duplicates._folded(one) ^ near_duplicates._folded(one[::-1])).any()
+
+
 def test_repeated_passages(docs, none):
     found = suffixes.repeated_passages(docs).collect()
     for r in found:
