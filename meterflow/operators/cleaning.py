@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.timegrid import grid_hours, grid_pos, on_grid, pos_time
 from meterflow.schemas import CONSUMPTION_MEASURES, GENERATION_MEASURES, WEATHER_MEASURES
+from meterflow.session import reused
 
 MAD_SCALE = 1.4826
 DESPIKE_Z = 6.0
@@ -70,10 +71,27 @@ def dedup_first(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def series_median(df: DataFrame, key: str | list[str], value: Column | str, name: str) -> DataFrame:
-    """Exact median per key (even counts average the middle two), NULLs ignored."""
+    """Exact median per key (even counts average the middle two); no row for keys without a value.
+
+    Approximate quantiles just below and above the middle bracket the median.
+    Values under the bracket are only counted and those over it left out, so a
+    series with very many readings never has all its values in one task.
+    """
     keys = [key] if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.median(v).alias(name))
+    rows = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
+    bracket = rows.groupBy(*keys).agg(
+        F.percentile_approx("_v", [0.49, 0.51], 10000).alias("_bracket"), F.count("_v").alias("_n"))
+    inside = F.when(F.col("_v") >= F.col("_bracket")[0], F.col("_v"))
+    counts = (rows.join(bracket, keys).filter(F.col("_v") <= F.col("_bracket")[1])
+              .groupBy(*keys, "_n", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_rows")))
+    rank = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()))
+    ranked = counts.withColumn("_rank", rank)
+    middle = ranked.groupBy(*keys).agg(
+        F.min(F.when(2 * F.col("_rank") >= F.col("_n"), F.col("_v"))).alias("_low"),
+        F.min(F.when(2 * F.col("_rank") > F.col("_n"), F.col("_v"))).alias("_high"))
+    return middle.select(*keys, F.when(F.col("_low") == F.col("_high"), F.col("_low"))
+                         .otherwise(0.5 * F.col("_low") + 0.5 * F.col("_high")).alias(name))
 
 
 def despike_mad(df: DataFrame, key: str, col: str, z: float = DESPIKE_Z,
@@ -82,13 +100,11 @@ def despike_mad(df: DataFrame, key: str, col: str, z: float = DESPIKE_Z,
 
     Median and MAD cover every row of the series. A MAD of 0 is replaced by
     ``zero_mad``, so a series that is mostly one constant loses every other
-    value. Adds the boolean ``is_spike``.
+    value. Adds the boolean ``is_spike``. ``df`` is read several times.
     """
-    med = series_median(df, key, col, "_med")
-    stats = (df.select(key, col).join(med, key)
-             .groupBy(key).agg(F.first("_med").alias("_med"),
-                               F.median(F.abs(F.col(col) - F.col("_med"))).alias("_mad")))
-    out = df.join(stats, key, "left")
+    med = reused(series_median(df, key, col, "_med"))
+    mad = series_median(df.select(key, col).join(med, key), key, F.abs(F.col(col) - F.col("_med")), "_mad")
+    out = df.join(med.join(mad, key), key, "left")
     mad_eff = F.when(F.col("_mad") == 0, F.lit(zero_mad)).otherwise(F.col("_mad"))
     robust = F.abs(F.col(col) - F.col("_med")) / (F.lit(scale) * mad_eff)
     spike = F.coalesce(F.col(col).isNotNull() & (robust > F.lit(z)), F.lit(False))
@@ -186,11 +202,6 @@ def clean_despiked(despiked: DataFrame, spec: SeriesSpec) -> DataFrame:
         *spec.measures, *spec.carried, *spec.static, completeness.alias("completeness"))
 
 
-def clean_series(deduped: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Despike, then :func:`clean_despiked`. ``deduped`` has one row per (key, time)."""
-    return clean_despiked(despike_mad(deduped, spec.key, spec.primary), spec)
-
-
 def cleaning_stats(despiked: DataFrame, clean: DataFrame, spec: SeriesSpec, dataset: str) -> DataFrame:
     """Per-series cleaning report from the despiked rows and the cleaned rows.
 

@@ -1,33 +1,24 @@
-"""Lazily derived inputs shared by the jobs: deduplicated and cleaned series."""
+"""Inputs shared by the jobs: raw tables, deduplicated, despiked and cleaned series."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow import __version__
 from meterflow.functions.timeparse import parse_utc
 from meterflow.operators import cleaning as cl
-from meterflow.session import prepare, ship_package, work_root
-from meterflow.sources.tables import read_raw
+from meterflow.session import prepare, reused, ship_package
+from meterflow.sources.store import Store
+from meterflow.sources.tables import file_state, read_raw, table_path
 
 SPECS = {"consumption": cl.CONSUMPTION, "generation": cl.GENERATION, "weather": cl.WEATHER}
 RAW_OF = {"consumption": "meter_readings", "generation": "turbine_scada", "weather": "weather_obs"}
 
 
-def reused(df: DataFrame) -> DataFrame:
-    """Materialise a frame that a job reads several times.
-
-    Written once as Parquet into a fresh folder under the cluster's checkpoint
-    folder and read back: later stages read columnar files instead of
-    replanning the lineage, and the files survive lost executors.
-    """
-    path = f"{work_root(df.sparkSession)}/meterflow-reuse/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prepare(spark)
     ship_package(spark)
@@ -53,14 +44,33 @@ def deduped(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
 
 def despiked(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     spec = SPECS[dataset]
-    return cl.despike_mad(deduped(spark, tables_dir, dataset), spec.key, spec.primary)
+    return cl.despike_mad(reused(deduped(spark, tables_dir, dataset)), spec.key, spec.primary)
 
 
-def cleaned(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    """Cleaned hourly series of ``dataset``: 'consumption', 'generation' or 'weather'."""
+def cleaned_anew(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """Cleaned hourly series of ``dataset``, always computed from the raw table."""
     return cl.clean_despiked(despiked(spark, tables_dir, dataset), SPECS[dataset])
 
 
+def cleaned(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """Cleaned hourly series of ``dataset``: 'consumption', 'generation' or 'weather'.
+
+    Cleaned once for each state of the raw table and cleaning rules, then read
+    from the store. Each writer has its own folder, so jobs that start at the
+    same time do not disturb each other.
+    """
+    prepare(spark)
+    ship_package(spark)
+    store = Store.for_input(spark, tables_dir)
+    state = repr((__version__, SPECS[dataset], file_state(spark, table_path(tables_dir, RAW_OF[dataset]))))
+    name = f"clean_series/{dataset}-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
+    done = store.finished(spark, f"{name}/*")
+    if not done:
+        done = [f"{name}/{uuid.uuid4().hex}"]
+        store.replace(cleaned_anew(spark, tables_dir, dataset), done[0])
+    return store.read(spark, done[0])
+
+
 def cleaned_with_report(spark: SparkSession, tables_dir: str, dataset: str) -> tuple[DataFrame, DataFrame]:
     spec = SPECS[dataset]
     d = reused(despiked(spark, tables_dir, dataset))

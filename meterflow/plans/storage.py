@@ -196,7 +196,7 @@ def _audit_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def store_facts_counts(spark: SparkSession, tables_dir: str, store: Store) -> dict[str, int]:
     counts = {}
     for dataset in FACT_TABLES:
-        clean = inputs.cleaned(spark, tables_dir, dataset)
+        clean = inputs.cleaned_anew(spark, tables_dir, dataset)
         if dataset != "weather":
             clean = clean.withColumn("ym", F.date_format("time", "yyyy-MM"))
             counts[dataset] = store.replace(clean, dataset, partition_by=["ym"])

@@ -7,8 +7,9 @@ import os
 import re
 import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the operators assume: UTC calendar arithmetic and adaptive
 # execution (runtime broadcast of small per-series statistics, skew splits).
@@ -17,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a busy series in joins to its own statistics, also where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -45,6 +48,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Materialise a frame that a job reads several times.
+
+    Written once as Parquet into a fresh folder under the cluster's checkpoint
+    folder and read back: later stages read columnar files instead of
+    replanning the lineage, and the files survive lost executors.
+    """
+    path = f"{work_root(df.sparkSession)}/meterflow-reuse/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder holding the tables derived from one input folder.
 

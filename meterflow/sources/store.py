@@ -29,6 +29,14 @@ class Store:
         done = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
         return done.getFileSystem(sc._jsc.hadoopConfiguration()).exists(done)
 
+    def finished(self, spark: SparkSession, pattern: str) -> list[str]:
+        """Names of the tables matching ``pattern`` that were written to their end."""
+        sc = spark.sparkContext
+        marks = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(pattern)}/_SUCCESS")
+        found = marks.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marks) or []
+        folder = pattern.rpartition("/")[0]
+        return sorted(f"{folder}/{mark.getPath().getParent().getName()}" for mark in found)
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", **options: str) -> int:
         """Replace table ``name`` whole with ``df``; returns the rows written.

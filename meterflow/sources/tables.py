@@ -11,12 +11,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and last change of a table; it differs once files are added or replaced."""
+    sc = spark.sparkContext
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(sc._jsc.hadoopConfiguration())
+    held = files.getContentSummary(where)
+    return held.getLength(), held.getFileCount(), files.getFileStatus(where).getModificationTime()
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference).
 
-    Columns are selected by name so the physical column order of the files does
-    not matter, and only the columns a query uses reach the scan.
+    Columns are matched by name, so their order in the files does not matter,
+    and only the columns a query uses reach the scan.
     """
-    schema = RAW_TABLES[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(tables_dir, name))
