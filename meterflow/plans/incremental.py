@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.timegrid import on_grid
 from meterflow.operators import cleaning as cl
+from meterflow.operators.rollups import monthly_from_daily
 from meterflow.plans import inputs
 from meterflow.schemas import METER_READINGS, RAW_TABLES
-from meterflow.sources.store import Store
+from meterflow.sources.store import Store, write_counted
 from meterflow.sources.tables import table_path
 from meterflow.streaming import rollups as sr
 
@@ -63,25 +64,30 @@ def _usable(readings: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFra
     """(usable rows, quarantined rows with reason) for the hourly readings table."""
     ids = sources.select("source_id").distinct().withColumn("_known", F.lit(True))
     r = readings.join(ids, "source_id", "left")
-    grid_ok = on_grid(F.col("time"), GRID_START, GRID_END)
+    t = F.col("time")
+    in_range = (t >= F.lit(GRID_START).cast("timestamp")) & (t < F.lit(GRID_END).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
     reason = (F.when(F.col("_known").isNull(), "unknown_source")
-              .when(~grid_ok, "off_grid_or_out_of_range"))
+              .when(~F.coalesce(in_range, F.lit(False)), "out_of_range")
+              .when(~on_grid(t, GRID_START, GRID_END), "off_hour"))
     r = r.withColumn("reason", reason).drop("_known")
     return r.filter(F.col("reason").isNull()).drop("reason"), r.filter(F.col("reason").isNotNull())
 
 
-def merge_first_arrivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Insert the batch's first arrivals for (source_id, time) keys not yet stored.
+def new_arrivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's first arrivals for (source_id, time) keys not yet stored.
 
-    Stored rows are never replaced, so merging the same batch again is a no-op.
+    Stored rows are never replaced, so a batch that was merged has none left.
     """
     firsts = cl.dedup_first(batch, ["source_id", "time"], "seq_no")
     new = firsts.join(stored.select("source_id", "time"), ["source_id", "time"], "left_anti")
-    return stored.unionByName(new.select(*stored.columns))
+    return new.select(*stored.columns)
 
 
 def merge_new_readings(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
-    """Upsert the readings received after ``cutoff`` into the stored hourly readings table."""
+    """Upsert the readings received after ``cutoff`` into the stored hourly readings table.
+
+    Only keys that are new are written; files already stored stay as they are.
+    """
     store = Store.for_input(spark, tables_dir)
     readings = inputs.raw(spark, tables_dir, "meter_readings")
     ok, bad = _usable(readings, inputs.raw(spark, tables_dir, "meter_sources"))
@@ -90,34 +96,25 @@ def merge_new_readings(spark: SparkSession, tables_dir: str, cutoff: str = MERGE
     initial = cl.dedup_first(ok.filter(F.col("received_at") < c), ["source_id", "time"], "seq_no")
     store.replace(initial.select(*MERGED_COLUMNS), "hourly_readings")
     batch = ok.filter(F.col("received_at") >= c)
-    for _ in range(2):  # the second merge of the same batch must change nothing
-        merged = merge_first_arrivals(store.read(spark, "hourly_readings"), batch)
-        staged = inputs.reused(merged)
-        store.replace(staged, "hourly_readings")
+    store.append(new_arrivals(store.read(spark, "hourly_readings"), batch), "hourly_readings")
     return store.read(spark, "hourly_readings").select(*MERGED_COLUMNS)
 
 
-def _refresh_rows(readings: DataFrame, sources: DataFrame) -> DataFrame:
-    ok, _ = _usable(readings, sources)
-    return ok
-
-
-def refresh_daily(stored: DataFrame, rows: DataFrame, refresh_at: str,
-                  start_days: int = REFRESH_START_DAYS, end_hours: int = REFRESH_END_HOURS) -> DataFrame:
-    """One refresh at ``refresh_at``: buckets in [R - start_days, R - end_hours) are
-    recomputed from first arrivals received by R; other buckets keep their values."""
+def refreshed_days(rows: DataFrame, refresh_at: str, rollup=sr.consumption_daily,
+                   start_days: int = REFRESH_START_DAYS, end_hours: int = REFRESH_END_HOURS) -> DataFrame:
+    """What one refresh at ``refresh_at`` (R) writes: the buckets in [R - start_days, R - end_hours),
+    computed from the first arrivals received by R."""
     r = F.lit(refresh_at).cast("timestamp")
     lo = r - F.expr(f"INTERVAL {start_days} DAYS")
     hi = r - F.expr(f"INTERVAL {end_hours} HOURS")
     day = F.date_trunc("day", "time")
     seen = rows.filter(F.col("received_at") <= r)
     firsts = cl.dedup_first(seen, ["source_id", "time"], "seq_no").filter((day >= lo) & (day < hi))
-    fresh = sr.consumption_daily(firsts)
-    kept = stored.filter(~((F.col("day") >= lo) & (F.col("day") < hi)))
-    return kept.unionByName(fresh.select(*stored.columns))
+    return rollup(firsts)
 
 
-def refreshed_state(rows: DataFrame, as_of: str, late_days: int = REFRESH_LATE_DAYS) -> DataFrame:
+def refreshed_state(rows: DataFrame, as_of: str, rollup=sr.consumption_daily,
+                    late_days: int = REFRESH_LATE_DAYS) -> DataFrame:
     """The stored rollup after a refresh at every midnight up to ``as_of``.
 
     Day D was last recomputed at min(D + late_days, as_of), so it counts the
@@ -126,30 +123,73 @@ def refreshed_state(rows: DataFrame, as_of: str, late_days: int = REFRESH_LATE_D
     a = F.lit(as_of).cast("timestamp")
     day = F.date_trunc("day", "time")
     last_refresh = F.least(day + F.expr(f"INTERVAL {late_days} DAYS"), a)
-    firsts = cl.dedup_first(rows, ["source_id", "time"], "seq_no").filter(day < a)
-    counted = firsts.filter(F.col("received_at") <= last_refresh)
-    return sr.consumption_daily(counted)
+    seen = rows.filter((day < a) & (F.col("received_at") <= last_refresh))
+    return rollup(cl.dedup_first(seen, ["source_id", "time"], "seq_no"))
+
+
+def _write_buckets(store: Store, rollup: DataFrame, bucket: str, name: str, all_of_them: bool = False) -> None:
+    """Store a rollup in one folder per bucket; folders of buckets that ``rollup`` lacks stay unless it has all."""
+    laid = rollup.withColumn("d", F.date_format(bucket, "yyyy-MM-dd")).repartition("d")
+    write_counted(laid, store.path(name), partition_by=["d"], partitionOverwriteMode="static" if all_of_them else "dynamic")
+
+
+def _refresh(spark: SparkSession, tables_dir: str, raw_name: str, rollup, as_of: str, name: str) -> DataFrame:
+    """Bring the stored daily rollup ``name`` to the refresh at midnight ``as_of``.
+
+    The first run builds what a refresh on every earlier night would have left.
+    Later ones catch up night by night and rewrite only the days in each window.
+    A run at the last refresh's own time repeats it and so changes nothing.
+    """
+    store = Store.for_input(spark, tables_dir)
+    rows, _ = _usable(inputs.raw(spark, tables_dir, raw_name), inputs.raw(spark, tables_dir, "meter_sources"))
+    night, mark = dt.datetime.fromisoformat(as_of), f"{name}_refreshed_at"
+    last = None
+    if store.exists(spark, name) and store.exists(spark, mark):
+        last = dt.datetime.fromisoformat(store.read(spark, mark).first()[0])
+    if last is None or last > night:
+        _write_buckets(store, refreshed_state(rows, as_of, rollup), "day", name, all_of_them=True)
+        last = night
+    for late in range(min(1, (night - last).days), (night - last).days + 1):
+        at = str(last + dt.timedelta(days=late))
+        _write_buckets(store, refreshed_days(rows, at, rollup), "day", name)
+    store.replace(spark.range(1).select(F.lit(as_of).alias("refreshed_at")), mark)
+    return store.read(spark, name)
 
 
 def refresh_rollup(spark: SparkSession, tables_dir: str, as_of: str = REFRESH_AS_OF) -> DataFrame:
     """Daily consumption rollup as maintained by a nightly three-day trailing refresh."""
+    daily = _refresh(spark, tables_dir, "meter_readings", sr.consumption_daily, as_of, "consumption_daily_refreshed")
+    return daily.select("day", "source_id", "total_kwh", "mean_kw", "peak_kw", "min_kw", "n_rows")
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = REFRESH_AS_OF) -> DataFrame:
+    """Monthly consumption and daily generation after the refresh at ``as_of``.
+
+    Daily consumption comes first, as the months are summed from it. Only the
+    months that began in the two months before ``as_of`` are rewritten; their
+    predecessors got their last readings in earlier refreshes.
+    """
     store = Store.for_input(spark, tables_dir)
-    rows = _refresh_rows(inputs.raw(spark, tables_dir, "meter_readings"), inputs.raw(spark, tables_dir, "meter_sources"))
-    store.replace(refreshed_state(rows, as_of), "consumption_daily_refreshed")
-    # The nightly job at as_of itself: only the trailing window is recomputed,
-    # and rerunning it leaves the table as it was.
-    again = refresh_daily(store.read(spark, "consumption_daily_refreshed"), rows, as_of)
-    store.replace(inputs.reused(again), "consumption_daily_refreshed")
-    return store.read(spark, "consumption_daily_refreshed").select(
-        "day", "source_id", "total_kwh", "mean_kw", "peak_kw", "min_kw", "n_rows")
+    daily = refresh_rollup(spark, tables_dir, as_of)
+    generation = _refresh(spark, tables_dir, "turbine_scada", sr.generation_daily, as_of, "generation_daily_refreshed")
+    name, at, month = "consumption_monthly_refreshed", F.lit(as_of).cast("timestamp"), F.date_trunc("month", "day")
+    first = not store.exists(spark, name)
+    recent = (month >= at - F.expr("INTERVAL 2 MONTHS")) & (month < at - F.expr("INTERVAL 1 DAY"))
+    _write_buckets(store, monthly_from_daily(daily if first else daily.filter(recent)), "month", name, all_of_them=first)
+    nothing = F.lit(None).cast("double")
+    return store.read(spark, name).select(
+        F.lit("consumption_monthly").alias("rollup"), F.col("month").alias("bucket"), "source_id", "total_kwh", "mean_kw",
+        "peak_kw", nothing.alias("capacity_factor"), nothing.alias("mean_wind_ms")).unionByName(generation.select(
+            F.lit("generation_daily").alias("rollup"), F.col("day").alias("bucket"), "source_id",
+            F.col("gen_kwh").alias("total_kwh"), "mean_kw", "peak_kw", "capacity_factor", "mean_wind_ms"))
 
 
 def _stream_rollup(spark: SparkSession, tables_dir: str, raw_name: str, measures: list[str],
                    rollup, name: str) -> DataFrame:
-    import uuid
+    """Bring the stored rollup up to date with the files that arrived since the last run."""
     store = Store.for_input(spark, tables_dir)
     inputs.raw(spark, tables_dir, raw_name)
-    root = store.path(f"streams/{name}-{uuid.uuid4().hex}")
+    root = store.path(f"streams/{name}")
     upsert = sr.DailyUpsert(root, inputs.raw(spark, tables_dir, "meter_sources"), measures, rollup,
                             GRID_START, GRID_END)
     glob = table_path(tables_dir, raw_name)[:-1] + "[t]"

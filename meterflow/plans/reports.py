@@ -23,12 +23,11 @@ SELECTION = {"lo": "2024-01-01", "hi": "2024-06-30", "day_type": "Weekend"}
 CIRCUITS = (("Kitchen", "sub_kitchen_kwh"), ("Laundry", "sub_laundry_kwh"), ("Climate", "sub_climate_kwh"))
 
 
-def feature_stats_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = reused(features_frame(spark, tables_dir))
-    daily = ru.daily_rollup(feats)
+def feature_summary(feats: DataFrame, daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Per meter: rows of the hourly, daily and monthly feature tables, and the usual shape of its days."""
     hourly_n = feats.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("hourly_rows"))
-    monthly_n = ru.monthly_rollup(feats).groupBy("source_id").agg(
+    monthly_n = monthly.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("monthly_rows"))
     lo, hi = EVENING_HOURS
     d = daily.groupBy("source_id").agg(
@@ -46,6 +45,11 @@ def feature_stats_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         "par_mean", "load_factor_mean", "median_peak_hour", "evening_peak_share", "daily_total_mean_kwh")
 
 
+def feature_stats_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = reused(features_frame(spark, tables_dir))
+    return feature_summary(feats, ru.daily_rollup(feats), ru.monthly_rollup(feats))
+
+
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter summary of the feature tables; also written as a JSON report."""
     store = Store.for_input(spark, tables_dir)

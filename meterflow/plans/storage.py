@@ -17,6 +17,7 @@ from meterflow.operators import forecasting as fc
 from meterflow.operators import rollups as ru
 from meterflow.plans import inputs
 from meterflow.plans.cleaning import CLEAN_SCHEMAS, cleaning_report_frame
+from meterflow.plans.reports import feature_summary
 from meterflow.schemas import CLEAN_CONSUMPTION, CLEANING_REPORT, RAW_TABLES
 from meterflow.sources import catalog
 from meterflow.sources import files
@@ -161,9 +162,14 @@ def compact_months(spark: SparkSession, store: Store, table: str, as_of: str = C
 
 
 def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month partitions older than 90 days before as_of rewritten compressed and sorted."""
-    partitioned_sink(spark, tables_dir)
-    return compact_months(spark, Store.for_input(spark, tables_dir), "consumption_by_month")
+    """Month partitions older than 90 days before as_of rewritten compressed and sorted.
+
+    Works on the table that ``partitioned_sink`` stored, and stores it first if there is none.
+    """
+    store = Store.for_input(spark, tables_dir)
+    if not (store.exists(spark, "consumption_by_month") and store.exists(spark, "consumption_by_month_compacted")):
+        partitioned_sink(spark, tables_dir)
+    return compact_months(spark, store, "consumption_by_month")
 
 
 def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,12 +236,7 @@ def build_feature_counts(spark: SparkSession, store: Store) -> dict[str, int]:
     counts["consumption_daily"] = store.replace(ru.daily_rollup(feats), "consumption_daily")
     counts["consumption_monthly"] = store.replace(ru.monthly_rollup(load), "consumption_monthly")
     counts["generation_daily"] = store.replace(ru.generation_daily(gen), "generation_daily")
-    daily = store.read(spark, "consumption_daily")
-    stats = daily.groupBy("source_id").agg(
-        F.round(F.avg("par"), 2).alias("par_mean"), F.round(F.avg("load_factor"), 3).alias("load_factor_mean"),
-        F.floor(F.median("peak_hour")).cast("int").alias("median_peak_hour"),
-        F.round(F.lit(100.0) * F.count_if(F.col("peak_hour").between(17, 21)) / F.count(F.lit(1)), 1)
-        .alias("evening_peak_share"), F.round(F.avg("total_kwh"), 1).alias("daily_total_mean_kwh"))
+    stats = feature_summary(feats, store.read(spark, "consumption_daily"), store.read(spark, "consumption_monthly"))
     store.replace(stats, "feature_stats_json", fmt="json")
     return counts
 

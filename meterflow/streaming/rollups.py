@@ -3,7 +3,7 @@
 Each micro-batch (``foreachBatch``) does three things:
 
 1. rows whose day ended more than the allowed lateness before they arrived
-   are appended to a side table of late rows;
+   go to a side table of late rows, one folder per batch;
 2. the remaining usable rows are merged into a stored table of first
    arrivals, partitioned by month: for each (series, time) the smallest
    sequence number wins, whichever batch brought it, so replaying a batch
@@ -93,7 +93,8 @@ class DailyUpsert:
         rows = usable(batch, self.sources, self.start, self.end).withColumn(
             "d", F.date_format("time", "yyyy-MM"))
         late = rows.filter(~on_time(self.lateness_days))
-        late.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(self.late_path)
+        # A batch that is replayed after a stop replaces its own late rows.
+        late.write.mode("overwrite").parquet(f"{self.late_path}/epoch={epoch_id}")
         fresh = rows.filter(on_time(self.lateness_days)).select(
             "source_id", "time", "seq_no", *self.measures, "received_at", "d")
         days = [r.d for r in fresh.select("d").distinct().collect()]
