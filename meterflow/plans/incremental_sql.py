@@ -1,11 +1,12 @@
 """Reference SQL for the refreshed rollups after the refresh at midnight, 1 July 2024."""
 
 _COUNTED = """
-    SELECT time, source_id, {values}, date_trunc('day', time) AS day FROM {raw}
+    SELECT source_id, {values}, date_trunc('day', time AT TIME ZONE 'UTC') AS day FROM {raw}
     WHERE source_id IN (SELECT source_id FROM meter_sources)
       AND epoch_us(time) % 3600000000 = 0
-      AND time >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND time < TIMESTAMPTZ '2024-07-01 00:00:00+00'
-      AND received_at <= least(date_trunc('day', time) + INTERVAL 3 DAY, TIMESTAMPTZ '2024-07-01 00:00:00+00')
+      AND time AT TIME ZONE 'UTC' >= TIMESTAMP '2023-01-01' AND time AT TIME ZONE 'UTC' < TIMESTAMP '2024-07-01'
+      AND received_at AT TIME ZONE 'UTC'
+          <= least(date_trunc('day', time AT TIME ZONE 'UTC') + INTERVAL 3 DAY, TIMESTAMP '2024-07-01')
     QUALIFY row_number() OVER (PARTITION BY source_id, time ORDER BY seq_no) = 1
 """
 
