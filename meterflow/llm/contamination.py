@@ -1,9 +1,10 @@
 """Documents that hold benchmark items, found by spaced seeds and confirmed word by word.
 
-A seed is a fixed mask over nine words that reads six of them, so a passage is
-found although words under the gaps were replaced. Items and documents that
-share a seed are aligned there, and the alignment counts where a long enough
-stretch agrees but for scattered replacements.
+A seed is a fixed mask that reads five of up to nine words, so a passage is
+found although words under the gaps were replaced. The masks are chosen so that
+one at least fits, wherever a quarter of the words were replaced in an item of 9
+to 20 words. Items and documents that share a seed are aligned there, and the
+alignment counts where enough words of the item, or of a long enough part, agree.
 """
 
 from __future__ import annotations
@@ -21,26 +22,26 @@ from meterflow.llm.scratch import Scratch
 from meterflow.llm.words import Words, mix, text_blocks
 from meterflow.sources.tables import table_path
 
-MASKS = ("110110101", "101101011", "111001101")
-SPAN = 9
+MASKS = ("111011", "11001011", "101111", "111100001", "11110001", "11111")
+MIN_ITEM = 9
 MIN_OVERLAP = 13
-MISMATCH_COST = 3
+EQUAL_PERCENT = 75
 #: Slots of the filter that spares seeds no item has from the shuffle: at most so many bytes, whatever the benchmark.
 FILTER_SLOTS = 1 << 22
 
 _CARED = [np.flatnonzero(np.frombuffer(m.encode(), np.uint8) == ord("1")) for m in MASKS]
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (len(MASKS), SPAN), dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (len(MASKS), max(map(len, MASKS))), dtype=np.uint64) | np.uint64(1)
 
 
 def _seeds(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the seeds of all nine-word windows and where they start."""
-    n = len(words.hashes) - SPAN + 1
-    if n <= 0:
-        return
-    inside = np.ones(n, bool)
-    for b in words.bounds[1:-1]:
-        inside[max(0, b - SPAN + 1):b] = False
-    for cared, factors in zip(_CARED, _FACTORS):
+    """For each mask, the seeds of all windows of its length, and which lie within one text."""
+    for mask, cared, factors in zip(MASKS, _CARED, _FACTORS):
+        n = len(words.hashes) - len(mask) + 1
+        if n <= 0:
+            continue
+        inside = np.ones(n, bool)
+        for b in words.bounds[1:-1]:
+            inside[max(0, b - len(mask) + 1):b] = False
         seed = np.zeros(n, np.uint64)
         for j in cared:
             seed += words.hashes[j:j + n] * factors[j]
@@ -61,16 +62,24 @@ def _document_seeds(filter_slots: Broadcast | None, batches: Iterator[pa.RecordB
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each item; null for one too short to prove anything."""
     for batch in batches:
         hashes = [w.hashes[w.bounds[i]:w.bounds[i + 1]].tobytes() for w in text_blocks(batch.column(1), plain=True) for i in range(len(w))]
+        hashes = [h if len(h) >= 8 * MIN_ITEM else None for h in hashes]
         yield pa.record_batch([batch.column(0), pa.array(hashes, pa.binary())], names=["item", "item_words"])
 
 
 def _agreement(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the most agreement after a cost for each mismatch."""
-    gain = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH_COST))])
-    end = int(np.argmax(gain - np.minimum.accumulate(gain)))
-    return int(np.argmin(gain[:end + 1])), end
+    """Start and end of the longest stretch between equal words that has enough of them."""
+    gain = np.concatenate([[0], np.cumsum(np.where(equal, 100, 0) - EQUAL_PERCENT)])
+    starts, ends = np.flatnonzero(equal), np.flatnonzero(equal) + 1
+    if not len(starts):
+        return 0, 0
+    # The most gain at an end or any later one falls from end to end, so the last end that suffices is found by bisection.
+    later = np.maximum.accumulate(gain[ends][::-1])[::-1]
+    last = ends[np.searchsorted(-later, -gain[starts], side="right") - 1]
+    best = int(np.argmax(last - starts))
+    return int(starts[best]), int(last[best])
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +93,8 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     item, shift = np.frombuffer(hit["item_words"], np.uint64), hit["shift"]
                     low, high = max(0, -shift), min(len(item), len(own) - shift)
                     equal = item[low:high] == own[low + shift:high + shift]
-                    start, end = _agreement(equal)
+                    whole = len(equal) == len(item) and 100 * equal.sum() >= EQUAL_PERCENT * len(item)
+                    start, end = (0, len(item)) if whole else _agreement(equal)
                     if end - start >= min(MIN_OVERLAP, len(item)):
                         rows.append((batch.column(0)[words.row + i].as_py(), hit["item"], low + shift + start,
                                      end - start, int(equal[start:end].sum())))
@@ -99,8 +109,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Both frames need an id (``doc_id``, ``item_id``) and ``text``; other columns
     are ignored. Words compare without regard to the case of A-Z, punctuation
-    and white space; about one word in four may differ. Items of 9 to 12 words must match
-    as a whole; shorter ones prove nothing and are left out, as are null texts
+    and white space. One word in four may differ, be it of the whole item or of a
+    part of at least 13 words. Items of 9 to 12 words must match as a whole; shorter ones prove nothing and are left out, as are null texts
     and rows without an id. Returns the longest overlap for each document and
     item: ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``,
     ``n_equal``. Without any, also for empty tables, there are no rows.
@@ -116,7 +126,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_seeds = docs.mapInArrow(partial(_document_seeds, docs.sparkSession.sparkContext.broadcast(used)), schema)
     shared = doc_seeds.alias("d").join(item_seeds.alias("i"), "seed").select(
         F.col("d.id").alias("doc_id"), F.col("i.id").alias("item"), (F.col("d.word") - F.col("i.word")).alias("shift")).distinct()
-    hits = shared.join(items.mapInArrow(_item_words, "item long, item_words binary"), "item").groupBy("doc_id").agg(
+    hits = shared.join(items.mapInArrow(_item_words, "item long, item_words binary").filter("item_words is not null"), "item").groupBy("doc_id").agg(
         F.collect_set(F.struct("item", "shift", "item_words")).alias("hits"))
     found = docs.join(hits, "doc_id").mapInArrow(
         _overlaps, "doc_id long, item_id long, first_word int, n_words int, n_equal int")

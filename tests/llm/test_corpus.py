@@ -126,6 +126,23 @@ def test_contamination_tolerates_replaced_words(docs, items, none):
     assert contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_contamination_finds_items_with_a_quarter_of_their_words_replaced(spark):
+    rng, items, texts, equal = random.Random(6), {}, {}, {}
+    for i, n in enumerate([9, 12, 13, 15, 16, 17, 20, 24] * 25):
+        items[i] = prose(1000 + i, n)
+        spots = (0, 1, n - 2, n - 1)[:n // 4] if i < 8 else rng.sample(range(n), n // 4)
+        copy = [f"x{k}" if k in spots else w for k, w in enumerate(items[i])]
+        equal[i] = n - len(spots)
+        texts[i] = [*prose(2000 + i, 30), *copy, *prose(3000 + i, 30)]
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{key} long, text string")
+    got = {(r.doc_id, r.item_id): r for r in contamination.contaminated(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
+    assert set(got) == {(i, i) for i in items}
+    assert all((r.first_word, r.n_words, r.n_equal) == (30, len(items[i]), equal[i]) for (i, _), r in got.items())
+    # Twelve words of a longer item are no overlap.
+    part = {1: [*prose(4000, 30), *items[7][:12], *prose(4001, 30)]}
+    assert contamination.contaminated(frame(part, "doc_id"), frame(items, "item_id")).count() == 0
+
+
 def test_shards_are_balanced_and_gapless(docs, none):
     rows = shards.balanced_shards(docs, 3).collect()
     assert len(rows) == docs.count()
