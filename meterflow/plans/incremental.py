@@ -133,6 +133,18 @@ def _write_buckets(store: Store, rollup: DataFrame, bucket: str, name: str, all_
     write_counted(laid, store.path(name), partition_by=["d"], partitionOverwriteMode="static" if all_of_them else "dynamic")
 
 
+def _last_refresh(spark: SparkSession, store: Store, name: str) -> dt.datetime | None:
+    """Midnight of the last refresh of the stored rollup ``name``; None before the first."""
+    mark = f"{name}_refreshed_at"
+    if store.exists(spark, name) and store.exists(spark, mark):
+        return dt.datetime.fromisoformat(store.read(spark, mark).first()[0])
+    return None
+
+
+def _mark_refresh(spark: SparkSession, store: Store, name: str, as_of: str) -> None:
+    store.replace(spark.range(1).select(F.lit(as_of).alias("refreshed_at")), f"{name}_refreshed_at")
+
+
 def _refresh(spark: SparkSession, tables_dir: str, raw_name: str, rollup, as_of: str, name: str) -> DataFrame:
     """Bring the stored daily rollup ``name`` to the refresh at midnight ``as_of``.
 
@@ -142,17 +154,14 @@ def _refresh(spark: SparkSession, tables_dir: str, raw_name: str, rollup, as_of:
     """
     store = Store.for_input(spark, tables_dir)
     rows, _ = _usable(inputs.raw(spark, tables_dir, raw_name), inputs.raw(spark, tables_dir, "meter_sources"))
-    night, mark = dt.datetime.fromisoformat(as_of), f"{name}_refreshed_at"
-    last = None
-    if store.exists(spark, name) and store.exists(spark, mark):
-        last = dt.datetime.fromisoformat(store.read(spark, mark).first()[0])
+    night, last = dt.datetime.fromisoformat(as_of), _last_refresh(spark, store, name)
     if last is None or last > night:
         _write_buckets(store, refreshed_state(rows, as_of, rollup), "day", name, all_of_them=True)
         last = night
     for late in range(min(1, (night - last).days), (night - last).days + 1):
         at = str(last + dt.timedelta(days=late))
         _write_buckets(store, refreshed_days(rows, at, rollup), "day", name)
-    store.replace(spark.range(1).select(F.lit(as_of).alias("refreshed_at")), mark)
+    _mark_refresh(spark, store, name, as_of)
     return store.read(spark, name)
 
 
@@ -162,22 +171,34 @@ def refresh_rollup(spark: SparkSession, tables_dir: str, as_of: str = REFRESH_AS
     return daily.select("day", "source_id", "total_kwh", "mean_kw", "peak_kw", "min_kw", "n_rows")
 
 
+def refresh_months(spark: SparkSession, store: Store, daily: DataFrame, as_of: str) -> DataFrame:
+    """Bring the stored monthly consumption to the refresh at midnight ``as_of``, from ``daily`` as it stands then.
+
+    A refresh recomputes the months that began in the two months before it. All
+    nights since the last one count, so a pause leaves no month out. The first
+    run, and one for a night before the last refresh, build all months.
+    """
+    name, at, month = "consumption_monthly_refreshed", F.lit(as_of).cast("timestamp"), F.date_trunc("month", "day")
+    last = _last_refresh(spark, store, name)
+    anew = last is None or last > dt.datetime.fromisoformat(as_of)
+    months = daily.filter(month < at - F.expr("INTERVAL 1 DAY"))
+    if not anew:
+        months = months.filter(month >= F.lit(str(last)).cast("timestamp") - F.expr("INTERVAL 2 MONTHS"))
+    _write_buckets(store, monthly_from_daily(months), "month", name, all_of_them=anew)
+    _mark_refresh(spark, store, name, as_of)
+    return store.read(spark, name)
+
+
 def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = REFRESH_AS_OF) -> DataFrame:
     """Monthly consumption and daily generation after the refresh at ``as_of``.
 
-    Daily consumption comes first, as the months are summed from it. Only the
-    months that began in the two months before ``as_of`` are rewritten; their
-    predecessors got their last readings in earlier refreshes.
+    Daily consumption comes first, as the months are summed from it.
     """
     store = Store.for_input(spark, tables_dir)
     daily = refresh_rollup(spark, tables_dir, as_of)
     generation = _refresh(spark, tables_dir, "turbine_scada", sr.generation_daily, as_of, "generation_daily_refreshed")
-    name, at, month = "consumption_monthly_refreshed", F.lit(as_of).cast("timestamp"), F.date_trunc("month", "day")
-    first = not store.exists(spark, name)
-    recent = (month >= at - F.expr("INTERVAL 2 MONTHS")) & (month < at - F.expr("INTERVAL 1 DAY"))
-    _write_buckets(store, monthly_from_daily(daily if first else daily.filter(recent)), "month", name, all_of_them=first)
     nothing = F.lit(None).cast("double")
-    return store.read(spark, name).select(
+    return refresh_months(spark, store, daily, as_of).select(
         F.lit("consumption_monthly").alias("rollup"), F.col("month").alias("bucket"), "source_id", "total_kwh", "mean_kw",
         "peak_kw", nothing.alias("capacity_factor"), nothing.alias("mean_wind_ms")).unionByName(generation.select(
             F.lit("generation_daily").alias("rollup"), F.col("day").alias("bucket"), "source_id",

@@ -43,6 +43,24 @@ def test_refreshes_catch_up_night_by_night(spark, sf01, duck, store):
     assert_same_rows(got, duck_rows(duck, incremental_sql.REFRESH_ROLLUP_SQL), ["day", "source_id"])
 
 
+def test_months_of_a_pause_are_caught_up(spark, store):
+    """One made-up meter with 1 kWh a day; a day of February arrives after the refresh of 1 March."""
+    days = [dt.datetime(2023, 12, 1) + dt.timedelta(days=i) for i in range(213)]
+    late = dt.datetime(2024, 2, 29)
+
+    def refresh(as_of):
+        seen = [(7, d, 1.0, 1.0, 1.0) for d in days if d < dt.datetime.fromisoformat(as_of) and (d != late or as_of > "2024-03-02")]
+        daily = spark.createDataFrame(seen, "source_id long, day timestamp, total_kwh double, mean_kw double, peak_kw double")
+        return {str(r.month)[:7]: r.total_kwh for r in incremental.refresh_months(spark, store, daily, as_of).collect()}
+
+    assert refresh("2024-03-01 00:00:00") == {"2023-12": 31, "2024-01": 31, "2024-02": 28}
+    whole = {"2023-12": 31, "2024-01": 31, "2024-02": 29, "2024-03": 31, "2024-04": 30, "2024-05": 31, "2024-06": 30}
+    assert refresh("2024-07-01 00:00:00") == whole
+    before = files(store, "consumption_monthly_refreshed")
+    assert refresh("2024-07-01 00:00:00") == whole
+    assert {day_of(p) for p in before ^ files(store, "consumption_monthly_refreshed")} == {"2024-05-01", "2024-06-01"}
+
+
 def test_merged_batch_has_no_new_arrivals_left(spark, sf01, store):
     rows = incremental.merge_new_readings(spark, sf01)
     assert rows.count() == rows.select("source_id", "time").distinct().count() > 0
