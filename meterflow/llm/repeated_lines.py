@@ -13,7 +13,7 @@ from meterflow.llm.scratch import Scratch
 from meterflow.llm.words import mix, span_hashes, text_blocks
 from meterflow.sources.tables import table_path
 
-MIN_WORDS = 50
+MIN_WORDS = 5
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,15 +39,16 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Stretches of lines that all occur earlier, in documents with smaller ids or further up.
+    """Lines that occur earlier, in documents with smaller ids or further up.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Lines end
     at a line feed and are equal if their words are, without regard to the case
-    of A-Z and to white space. Headings and other short lines recur in any
-    corpus, so a stretch of repeated lines counts from 50 words on. Returns
-    ``doc_id``, ``begin`` and ``end`` (character offsets in the text as given,
-    the end exclusive), ``n_lines`` and ``n_words``. Null and empty texts, rows
-    without an id and empty tables give none; repeated rows count once.
+    of A-Z and to white space. Headings recur in any corpus, so fewer than five
+    repeated words between new lines don't count. Returns every later copy of a
+    line: ``doc_id``, ``begin`` and ``end`` (character offsets in the text as
+    given, the end exclusive; blank lines before another repeated line belong to
+    the copy) and ``n_words``. Null and empty texts, rows without an id and empty
+    tables give none; repeated rows count once.
     """
     scratch = Scratch(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
@@ -58,15 +59,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeats = lines.join(first, ["digest", "digest2"]).filter("kept != struct(doc_id, line)").select(
         "doc_id", "line", "begin", "end", "n_words").distinct()
     stretch = F.col("line") - F.row_number().over(Window.partitionBy("doc_id").orderBy("line"))
-    return repeats.withColumn("stretch", stretch).groupBy("doc_id", "stretch").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.count("line").alias("n_lines"),
-        F.sum("n_words").alias("n_words")).filter(F.col("n_words") >= MIN_WORDS).drop("stretch")
+    whole = Window.partitionBy("doc_id", "stretch")
+    return repeats.withColumn("stretch", stretch).select(
+        "doc_id", "begin", F.coalesce(F.lead("begin").over(whole.orderBy("line")), "end").alias("end"), "n_words",
+        F.sum("n_words").over(whole).alias("together")).filter(F.col("together") >= MIN_WORDS).drop("together")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents that repeat lines: ``doc_id``, ``removed`` stretches and the ``text`` that remains."""
+    """The documents that repeat lines: ``doc_id``, ``removed`` lines and the ``text`` that remains."""
     removed = repeated_lines(docs).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("begin", "end", "n_lines", "n_words"))).alias("removed"))
+        F.sort_array(F.collect_list(F.struct("begin", "end", "n_words"))).alias("removed"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropDuplicates(["doc_id"]).join(removed, "doc_id")
     gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), F.col("removed.end")).alias("begin"),
                         F.concat(F.col("removed.begin"), F.array(F.length("text"))).alias("end"))

@@ -138,6 +138,16 @@ def test_contamination_finds_items_with_a_quarter_of_their_words_replaced(spark)
     got = {(r.doc_id, r.item_id): r for r in contamination.contaminated(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
     assert set(got) == {(i, i) for i in items}
     assert all((r.first_word, r.n_words, r.n_equal) == (30, len(items[i]), equal[i]) for (i, _), r in got.items())
+def test_single_repeated_lines_go_and_headings_stay(spark):
+    line, other = "Sign up for our weekly letter.", "All rights reserved by the made-up firm."
+    texts = {1: f"{line}\nOne is new.\n{other}\n", 2: f"Two is new.\nSIGN up for our  weekly letter.\nSo is this.\n{other}\n\n{line}",
+             3: "One is new.\nThree follows here, which is new."}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    (got,) = repeated_lines.without_repeated_lines(frame).collect()
+    assert got.doc_id == 2 and got.text == "Two is new.\nSo is this.\n"
+    assert [texts[2][r.begin:r.end] for r in got.removed] == ["SIGN up for our  weekly letter.\n", f"{other}\n\n", line]
+
+
     # Twelve words of a longer item are no overlap.
     part = {1: [*prose(4000, 30), *items[7][:12], *prose(4001, 30)]}
     assert contamination.contaminated(frame(part, "doc_id"), frame(items, "item_id")).count() == 0
