@@ -4,8 +4,9 @@ Suffixes are kept only where a word's four-word hash is the smallest of its
 neighbourhood, a choice that depends on the passage alone, so copies keep the
 same suffixes. Any passage of ``MIN_WORDS`` words holds a kept suffix with
 ``PREFIX_WORDS`` words of the passage to its right. Suffixes are sorted by the
-hash of that prefix; neighbours with an equal one are compared word by word and
-extended to both sides.
+hash of that prefix. Around those whose neighbour has an equal one, every window
+of ``MIN_WORDS`` words is matched with the first place that holds it, and
+matches that overlap are joined to passages.
 """
 
 from __future__ import annotations
@@ -21,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.llm.scratch import Scratch
-from meterflow.llm.words import text_blocks
+from meterflow.llm.words import span_hashes, text_blocks
 from meterflow.sources.tables import table_path
 
 MIN_WORDS = 50
 SEED_WORDS = 4
 NEIGHBOURHOOD = 16
 PREFIX_WORDS = MIN_WORDS - NEIGHBOURHOOD + 1
-MARGIN = NEIGHBOURHOOD - 1
 
 
 def _sliding(values: np.ndarray, reduce: np.ufunc) -> np.ndarray:
@@ -92,52 +92,55 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(*([x] for x in last), [None], [None], [2 * part + 1])
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of the stretches asked for: rows (doc_id, text, wanted)."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of MIN_WORDS words that may hold a suffix asked for: rows (doc_id, text, suffixes).
+
+    A window that the document itself holds further up comes with that place.
+    """
     for batch in batches:
-        wanted = batch.column(2)
         for words in text_blocks(batch.column(1)):
-            out = []
             for i in range(len(words)):
-                own = words.hashes[words.bounds[i]:words.bounds[i + 1]]
-                for w in wanted[words.row + i].as_py():
-                    low = max(0, w["low"])
-                    out.append((w["later"], w["earlier"], w["shift"], w["is_later"], low, own[low:w["high"]].tobytes()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (
-                pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.binary()))],
-                names=["later", "earlier", "shift", "is_later", "low", "hashes"])
-
-
-def _runs(later: bytes, later_low: int, earlier: bytes, earlier_low: int, shift: int) -> list[tuple[int, int]]:
-    """Word ranges of the later stretch that equal the earlier one and are long enough."""
-    a, b = np.frombuffer(later, np.uint64), np.frombuffer(earlier, np.uint64)
-    low = max(later_low, earlier_low + shift)
-    n = min(later_low + len(a), earlier_low + len(b) + shift) - low
-    if n < MIN_WORDS:
-        return []
-    equal = a[low - later_low:][:n] == b[low - shift - earlier_low:][:n]
-    turns = np.flatnonzero(np.diff(np.concatenate([[False], equal, [False]]).astype(np.int8))).reshape(-1, 2)
-    return [(low + int(s), low + int(e)) for s, e in turns if e - s >= MIN_WORDS]
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                low, n = int(words.bounds[i]), int(words.bounds[i + 1] - words.bounds[i]) - MIN_WORDS + 1
+                suffixes = batch.column(2)[words.row + i].values.to_numpy()
+                at = np.unique(suffixes[:, None] - np.arange(NEIGHBOURHOOD))
+                at = at[(at >= 0) & (at < n)]
+                if not len(at):
+                    continue
+                window = span_hashes(words.hashes, at + low, at + low + MIN_WORDS)
+                order = np.argsort(window, kind="stable")
+                again = np.flatnonzero(window[order[1:]] == window[order[:-1]])
+                copy, new = np.zeros(len(at), np.int32), np.ones(len(at), bool)
+                copy[order[again + 1]], new[order[again + 1]] = at[order[again]], False
+                yield pa.record_batch([pa.array(window.view(np.int64)), batch.column(0).take(pa.array(np.full(len(at), words.row + i))),
+                                       pa.array(at.astype(np.int32)), pa.array(copy, mask=new)],
+                                      names=["window", "doc_id", "word", "copy_word"])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages made of overlapping windows: rows (doc_id, copy_of, shift, words in order)."""
     for batch in batches:
-        rows = [(r["later"], s, e - s, r["earlier"], s - r["shift"]) for r in batch.to_pylist() for s, e in
-                _runs(r["later_hashes"], r["later_low"], r["earlier_hashes"], r["earlier_low"], r["shift"])]
-        if rows:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()))],
-                names=["doc_id", "first_word", "n_words", "copy_of", "copy_word"])
+        if not batch.num_rows:
+            continue
+        word = batch.column(3).flatten().to_numpy()
+        row = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
+        cut = np.flatnonzero((np.diff(row) > 0) | (np.diff(word) > MIN_WORDS)) + 1
+        first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(word)]]) - 1
+        of = pa.array(row[first])
+        yield pa.record_batch([
+            batch.column(0).take(of), pa.array(word[first]), pa.array((word[last] - word[first] + MIN_WORDS).astype(np.int32)),
+            batch.column(1).take(of), pa.array((word[first] - batch.column(2).to_numpy()[row[first]]).astype(np.int32))],
+            names=["doc_id", "first_word", "n_words", "copy_of", "copy_word"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least 50 words that an earlier document, or the same one, holds already.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words
-    compare without regard to the case of A-Z and to white space. Returns a row
-    for each match found: ``doc_id``, ``first_word`` (from 0), ``n_words``, and
-    the earlier copy as ``copy_of`` and ``copy_word``; earlier means a smaller
-    id, or a smaller position. Matches of a document may overlap. Texts that
+    compare without regard to the case of A-Z and to white space. Returns rows
+    that cover every such passage: ``doc_id``, ``first_word`` (from 0),
+    ``n_words``, and the earlier copy as ``copy_of`` and ``copy_word``; earlier
+    means a smaller id, or a smaller position. A passage whose parts stand in
+    different documents first has a row for each; rows may overlap. Texts that
     are null or short, rows without an id and empty tables give none; repeated
     rows count once.
     """
@@ -156,22 +159,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         (before("prefix") == F.col("prefix")).alias("same")).filter("same and edge % 2 = 0")
     pairs = found.filter("edge is null").select("doc_id", "word", "copy_of", "copy_word").unionByName(
         edges.select("doc_id", "word", "copy_of", "copy_word")).filter("doc_id != copy_of or word != copy_word")
-    # Suffixes of two documents at a constant distance belong to one alignment.
-    aligned = pairs.groupBy(F.col("doc_id").alias("later"), F.col("copy_of").alias("earlier"),
-                            (F.col("word") - F.col("copy_word")).alias("shift")).agg(
-        F.min("word").alias("low"), F.max("word").alias("high"))
-    low, high = F.col("low") - MARGIN, F.col("high") + PREFIX_WORDS + MARGIN
-    sides = F.array(F.struct(F.col("later").alias("doc_id"), F.lit(True).alias("is_later"), low.alias("low"), high.alias("high")),
-                    F.struct(F.col("earlier").alias("doc_id"), F.lit(False).alias("is_later"),
-                             (low - F.col("shift")).alias("low"), (high - F.col("shift")).alias("high")))
-    wanted = aligned.select("later", "earlier", "shift", F.explode(sides).alias("side")).groupBy("side.doc_id").agg(
-        F.collect_list(F.struct("later", "earlier", "shift", "side.is_later", "side.low", "side.high")).alias("wanted"))
-    excerpts = scratch.save(docs.join(wanted, "doc_id").mapInArrow(
-        _excerpts, "later long, earlier long, shift int, is_later boolean, low int, hashes binary"))
-    side = lambda later, name: excerpts.filter(F.col("is_later") == later).select(
-        "later", "earlier", "shift", F.col("low").alias(f"{name}_low"), F.col("hashes").alias(f"{name}_hashes"))
-    return side(True, "later").join(side(False, "earlier"), ["later", "earlier", "shift"]).mapInArrow(
-        _extend, "doc_id long, first_word int, n_words int, copy_of long, copy_word int").distinct()
+    # Both sides: which copies are neighbours here says nothing about how far each pair agrees.
+    sides = F.array(F.struct("doc_id", "word"), F.struct(F.col("copy_of").alias("doc_id"), F.col("copy_word").alias("word")))
+    wanted = pairs.select(F.explode(sides).alias("side")).groupBy("side.doc_id").agg(F.collect_set("side.word").alias("suffixes"))
+    windows = scratch.save(docs.join(wanted, "doc_id").mapInArrow(_windows, "window long, doc_id long, word int, copy_word int"))
+    new = windows.filter("copy_word is null").drop("copy_word")
+    first = new.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last")).filter(
+        "last > first.doc_id").drop("last")
+    across = new.join(first, "window").filter("doc_id > first.doc_id").select(
+        "doc_id", "word", F.col("first.doc_id").alias("copy_of"), F.col("first.word").alias("copy_word"))
+    within = windows.filter("copy_word is not null").select("doc_id", "word", F.col("doc_id").alias("copy_of"), "copy_word")
+    # Windows of two documents at a constant distance belong to one alignment.
+    return across.unionByName(within).groupBy("doc_id", "copy_of", (F.col("word") - F.col("copy_word")).alias("shift")).agg(
+        F.sort_array(F.collect_set("word")).alias("words")).mapInArrow(
+        _passages, "doc_id long, first_word int, n_words int, copy_of long, copy_word int")
 
 
 @F.pandas_udf(T.StringType())

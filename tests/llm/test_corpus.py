@@ -109,6 +109,26 @@ def test_repeated_passages(docs, none):
     assert suffixes.drop_repeated_passages(none).count() == 0
 
 
+def test_edited_copies_lose_every_repeated_passage(spark):
+    rng, base, texts = random.Random(7), prose(30, 120), {}
+    for i in range(300):
+        texts[i] = [f"x{rng.random()}" if rng.random() < 1 / 40 else w for w in base]
+    texts[300] = prose(31, 60) * 3
+    seen, want = set(), {}
+    for i, text in texts.items():
+        for k in range(len(text) - 49):
+            window = tuple(text[k:k + 50])
+            if window in seen:
+                want.setdefault(i, set()).update(range(k, k + 50))
+            seen.add(window)
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {}
+    for r in suffixes.repeated_passages(frame.repartition(5)).collect():
+        assert texts[r.doc_id][r.first_word:r.first_word + r.n_words] == texts[r.copy_of][r.copy_word:r.copy_word + r.n_words]
+        got.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
+    assert got == want
+
+
 def test_repeated_lines(docs, none):
     got = {r.doc_id: r for r in repeated_lines.without_repeated_lines(docs).collect()}
     assert set(got) == {2, 5}
@@ -118,6 +138,16 @@ def test_repeated_lines(docs, none):
     assert repeated_lines.without_repeated_lines(none).count() == 0
 
 
+def test_single_repeated_lines_go_and_headings_stay(spark):
+    line, other = "Sign up for our weekly letter.", "All rights reserved by the made-up firm."
+    texts = {1: f"{line}\nOne is new.\n{other}\n", 2: f"Two is new.\nSIGN up for our  weekly letter.\nSo is this.\n{other}\n\n{line}",
+             3: "One is new.\nThree follows here, which is new."}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    (got,) = repeated_lines.without_repeated_lines(frame).collect()
+    assert got.doc_id == 2 and got.text == "Two is new.\nSo is this.\n"
+    assert [texts[2][r.begin:r.end] for r in got.removed] == ["SIGN up for our  weekly letter.\n", f"{other}\n\n", line]
+
+
 def test_contamination_tolerates_replaced_words(docs, items, none):
     (row,) = contamination.contaminated(docs, items).filter("item_id = 5").collect()
     assert (row.doc_id, row.first_word, row.n_words, row.n_equal) == (6, 50, 20, 19)
@@ -138,16 +168,6 @@ def test_contamination_finds_items_with_a_quarter_of_their_words_replaced(spark)
     got = {(r.doc_id, r.item_id): r for r in contamination.contaminated(frame(texts, "doc_id"), frame(items, "item_id")).collect()}
     assert set(got) == {(i, i) for i in items}
     assert all((r.first_word, r.n_words, r.n_equal) == (30, len(items[i]), equal[i]) for (i, _), r in got.items())
-def test_single_repeated_lines_go_and_headings_stay(spark):
-    line, other = "Sign up for our weekly letter.", "All rights reserved by the made-up firm."
-    texts = {1: f"{line}\nOne is new.\n{other}\n", 2: f"Two is new.\nSIGN up for our  weekly letter.\nSo is this.\n{other}\n\n{line}",
-             3: "One is new.\nThree follows here, which is new."}
-    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    (got,) = repeated_lines.without_repeated_lines(frame).collect()
-    assert got.doc_id == 2 and got.text == "Two is new.\nSo is this.\n"
-    assert [texts[2][r.begin:r.end] for r in got.removed] == ["SIGN up for our  weekly letter.\n", f"{other}\n\n", line]
-
-
     # Twelve words of a longer item are no overlap.
     part = {1: [*prose(4000, 30), *items[7][:12], *prose(4001, 30)]}
     assert contamination.contaminated(frame(part, "doc_id"), frame(items, "item_id")).count() == 0
