@@ -223,6 +223,20 @@ def test_license_notices(spark, none):
     assert licenses.license_notices(none).count() == 0
 
 
+def test_license_notices_across_and_within_lines(spark):
+    mit = dict(licenses.NOTICES[3:4])["MIT"].split()
+    wrapped = "\n".join("# " + " ".join(mit[i:i + 12]) for i in range(0, len(mit), 12))
+    gpl = (licenses.TEXTS / "GPL-3.0-only.txt").read_text()
+    texts = {1: f"import os\n\n{wrapped}\n\nprint(1)", 2: "Our made-up tool, released under the MIT license, runs on any machine and needs no care.",
+             3: f"Preface.\n{gpl}", 4: "Released under the MIT License.\n" * 3, 5: "The license of the software and the terms of the work. " * 40}
+    got = {}
+    for r in licenses.license_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append((r.line, r.license, r.notice))
+    assert got[1] == [(2, "MIT", wrapped)] and got[2] == [(0, "MIT", texts[2])]
+    assert ("GPL-3.0-only" in {license for _, license, _ in got[3]}) and max(len(n) for _, _, n in got[3]) > 0.9 * len(gpl)
+    assert sorted(got[4]) == [(i, "MIT", "Released under the MIT License.") for i in range(3)] and 5 not in got
+
+
 def test_quality_counts_match_brute_force(docs, none):
     for r in quality.judge_quality(docs.filter("doc_id is not null")).collect():
         text = TEXTS[r.doc_id] or ""
