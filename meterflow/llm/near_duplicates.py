@@ -147,6 +147,16 @@ def _table_entries(unique: DataFrame) -> DataFrame:
                          F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"))
 
 
+def _meetings(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two sides whose join on ``key`` has every pair between components of a table.
+
+    One side leaves out each table's largest component, so the join makes at
+    most twice as many pairs as there are between components.
+    """
+    others = entries.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"), F.col("folded").alias("other_folded"))
+    return entries.filter("root != largest.root"), others
+
+
 def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
     """Links (a, b) that connect all documents linked through any shared table.
 
@@ -184,16 +194,15 @@ def _links(docs: DataFrame, unique: DataFrame, scratch: Scratch) -> DataFrame:
         sizes = grouped.groupBy("key", "root").agg(F.count("one").alias("size"), F.min("one").alias("first"))
         tables = sizes.groupBy("key").agg(
             F.sum("size").alias("all"), F.sum(F.col("size") * F.col("size")).alias("within"), F.max("size").alias("most"),
-            F.min(F.struct("size", "first", "root")).alias("least")).filter("all > most")
-        entries = scratch.save(grouped.join(tables.select("key", "least"), "key"))
+            F.min(F.struct("size", "first", "root")).alias("least"), F.max(F.struct("size", "root")).alias("largest")).filter("all > most")
+        entries = scratch.save(grouped.join(tables.select("key", "least", "largest"), "key"))
         across, left = tables.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2), F.sum("all")).first()
         if not left:
             return links
         if across <= few * left:
-            ones = entries.join(sets.select(F.col("doc_id").alias("doc"), "folded"), F.col("one.doc") == F.col("doc"))
-            others = ones.select("key", F.col("one").alias("other"), F.col("root").alias("other_root"),
-                                 F.col("folded").alias("other_folded"))
-            met = ones.join(others, "key").filter("one.doc < other.doc and root != other_root").filter(
+            ones, others = _meetings(entries.join(sets.select(F.col("doc_id").alias("doc"), "folded"), F.col("one.doc") == F.col("doc")))
+            # Of two members outside the largest component, each meets the other.
+            met = ones.join(others, "key").filter("root != other_root and (one.doc < other.doc or other_root = largest.root)").filter(
                 ~_too_different("folded", "other_folded", F.col("one.n") + F.col("other.n")))
         else:
             met = entries.filter("root != least.root").withColumn("other", F.col("least.first"))

@@ -85,6 +85,18 @@ def test_chains_of_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()} == root
 
 
+def test_linked_members_of_a_table_do_not_meet_each_other(spark):
+    roots = [1] * 200 + [500, 600, 600]
+    entries = spark.createDataFrame([(9, (i,), root, [0], (200, 1)) for i, root in enumerate(roots)], (
+        "key long, one struct<doc:long>, root long, folded array<long>, largest struct<size:long,root:long>"))
+    ones, others = near_duplicates._meetings(entries)
+    met = ones.join(others, "key")
+    between = {(a, b) for a in range(203) for b in range(a) if roots[a] != roots[b]}
+    assert met.count() <= 2 * len(between)
+    pairs = met.filter("root != other_root").select("one.doc", F.col("other.doc").alias("other_doc")).collect()
+    assert {(max(p), min(p)) for p in pairs} == between
+
+
 def test_folded_sets_never_differ_more_than_the_sets():
     rng = np.random.default_rng(1)
     for size in (1, 50, 3000):
