@@ -19,6 +19,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _OTHER = np.arange(256) < 0x80
 _OTHER[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -47,6 +48,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Indices of several runs of elements, one run after the other."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each span; the spans' starts ascend.
 
@@ -73,7 +79,7 @@ class Words:
     ``bounds[i]:bounds[i + 1]`` are the words of text ``row + i``; ``data`` holds the bytes.
     """
 
-    def __init__(self, row: int, data: np.ndarray, offsets: np.ndarray, plain: bool = False):
+    def __init__(self, row: int, data: np.ndarray, offsets: np.ndarray, plain: bool = False, cased: bool = False):
         self.row, self.data, self.offsets = row, data, offsets
         inside = ~(_OTHER if plain else _SPACE)[data]
         cut = np.zeros(len(data) + 1, bool)
@@ -86,15 +92,15 @@ class Words:
         self.starts = np.flatnonzero(inside & (cut[:-1] | ~before))
         self.ends = np.flatnonzero(inside & (cut[1:] | ~after)) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.hashes = self._hash()
+        self.hashes = self._hash(_CASED if cased else _BYTE)
 
-    def _hash(self) -> np.ndarray:
+    def _hash(self, values: np.ndarray) -> np.ndarray:
         out = [np.empty(0, np.uint64)]
         at = 0
         while at < len(self.starts):
             to = max(at + 1, int(np.searchsorted(self.starts, self.starts[at] + BLOCK)))
             lo, hi = int(self.starts[at]), int(self.ends[to - 1])
-            out.append(span_hashes(_BYTE[self.data[lo:hi]], self.starts[at:to] - lo, self.ends[at:to] - lo))
+            out.append(span_hashes(values[self.data[lo:hi]], self.starts[at:to] - lo, self.ends[at:to] - lo))
             at = to
         return np.concatenate(out)
 
@@ -124,10 +130,11 @@ def byte_blocks(texts: pa.Array, block: int = BLOCK) -> Iterator[tuple[int, np.n
         row = to
 
 
-def text_blocks(texts: pa.Array, plain: bool = False) -> Iterator[Words]:
+def text_blocks(texts: pa.Array, plain: bool = False, cased: bool = False) -> Iterator[Words]:
     """Words of an Arrow string column, a block at a time.
 
-    With ``plain``, ASCII punctuation and symbols separate words as white space does.
+    With ``plain``, ASCII punctuation and symbols separate words as white space
+    does; with ``cased``, A-Z and a-z differ.
     """
     for row, data, offsets in byte_blocks(texts):
-        yield Words(row, data, offsets, plain)
+        yield Words(row, data, offsets, plain, cased)
