@@ -1,8 +1,9 @@
-"""Byte-pair encoding of whole texts, by replaying all merges over a batch of documents at once.
+"""Byte-pair encoding of whole texts, by replaying all merges over many pieces of text at once.
 
-The pieces of a batch are encoded together, each distinct one once: an index
-from merge rank to the places where that pair stands is emptied in rank order,
-and each merge updates the index for its two neighbours only.
+Distinct pieces are encoded together: an index from merge rank to the places
+where that pair stands is emptied in rank order, and each merge updates the
+index for its two neighbours only. A task keeps the pieces that it has encoded,
+so that later texts replay merges for new pieces alone.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,15 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.words import byte_blocks, span_hashes
+from meterflow.llm.words import byte_blocks, span_hashes, spans
 from meterflow.session import ship_package
 from meterflow.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How a text splits into pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts that are encoded together; with more, fewer pieces are encoded twice, but memory grows.
-BLOCK_BYTES = 12 << 20
+#: Texts that are encoded together; memory grows with them.
+BLOCK_BYTES = 4 << 20
+#: Encoded pieces that a task keeps at most; with more, it starts over.
+KNOWN_PIECES = 1_000_000
 
 _SALT = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
@@ -117,11 +121,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices of several runs, one after the other."""
-    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """For each code point: 0 other, 1 letter, 2 number, 3 white space."""
@@ -157,11 +156,6 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start[:n])
 
 
-def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices of several runs, one after the other."""
-    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 def _pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Binary Arrow values that follow each other in one array."""
     offsets = np.concatenate([[0], ends]).astype(np.int64) * values.itemsize
@@ -169,53 +163,50 @@ def _pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
-def _encode_block(merges: Merges, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    if not len(data):
-        return _pack(np.zeros(0, "<u4"), np.zeros(len(offsets) - 1, np.int64))
-    heads = np.flatnonzero((data & 0xC0) != 0x80)
-    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    full = offsets[:-1][np.diff(offsets) > 0]
-    starts = heads[piece_starts(codes, np.searchsorted(heads, full))]
-    lengths = np.diff(np.append(starts, len(data)))
-    _, first, number = np.unique(span_hashes(_SALT[data], starts, starts + lengths), return_index=True, return_inverse=True)
-    tokens, bounds = merges.encode(data[_gather(starts[first], lengths[first])], lengths[first])
-    counts = np.diff(bounds)[number]
-    ids = tokens[_gather(bounds[number], counts)].astype("<u4")
-    return _pack(ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets[1:])])
-
-
-def encode_texts(merges: Merges, texts: pa.Array) -> pa.Array:
-    """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-    parts = [_encode_block(merges, data, offsets) for _, data, offsets in byte_blocks(texts, BLOCK_BYTES)]
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-
-
-def decode_tokens(merges: Merges, packed: pa.Array) -> pa.Array:
-    """The bytes that packed token ids stand for; null counts as empty."""
-    out = []
-    for ids in packed:
-        ids = np.frombuffer(ids.as_py() or b"", "<u4")
-        out.append(merges.bytes[_gather(merges.starts[ids], merges.lengths[ids])].tobytes())
-    return pa.array(out, pa.binary())
-
-
-class BytePairs:
-    """Encodes and decodes columns with the vocabulary of a rank file."""
-
-    def __init__(self, spark: SparkSession, rank_file: str):
-        ship_package(spark)
-        merges = spark.sparkContext.broadcast(Merges(read_ranks(rank_file)))
-
-        @F.arrow_udf(T.BinaryType())
-        def encode(texts: pa.Array) -> pa.Array:
-            return encode_texts(merges.value, texts)
-
-        @F.arrow_udf(T.BinaryType())
-        def decode(packed: pa.Array) -> pa.Array:
-            return decode_tokens(merges.value, packed)
-
-        # Nondeterministic, so that Spark encodes a text once and not again for each use of its ids.
-        self.encode, self.decode = encode.asNondeterministic(), decode
+class Encoder:
+    """Encodes texts block by block and keeps the tokens of the pieces that it has seen."""
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros((2, 0), np.int64)
+
+    def _learn(self, pieces: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Encode pieces, given by their hashes and places in ``data``, that are not known yet."""
+        tokens, bounds = self.merges.encode(data[spans(starts, lengths)], lengths)
+        order = np.argsort(known := np.concatenate([self.known, pieces]))
+        self.known = known[order]
+        self.starts = np.concatenate([self.starts, bounds[:-1] + len(self.tokens)])[order]
+        self.counts = np.concatenate([self.counts, np.diff(bounds)])[order]
+        self.tokens = np.concatenate([self.tokens, tokens])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of texts that follow each other in ``data``, and where each text's ids end."""
+        if not len(data):
+            return np.zeros(0, "<u4"), np.zeros(len(offsets) - 1, np.int64)
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        full = offsets[:-1][np.diff(offsets) > 0]
+        starts = heads[piece_starts(codes, np.searchsorted(heads, full))]
+        lengths = np.diff(np.append(starts, len(data)))
+        pieces, first, number = np.unique(span_hashes(_SALT[data], starts, starts + lengths), return_index=True, return_inverse=True)
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        new = np.searchsorted(self.known, pieces, side="right") == np.searchsorted(self.known, pieces)
+        if new.any():
+            self._learn(pieces[new], data, starts[first[new]], lengths[first[new]])
+        at = np.searchsorted(self.known, pieces)[number]
+        ids = self.tokens[spans(self.starts[at], self.counts[at])].astype("<u4")
+        return ids, np.concatenate([[0], np.cumsum(self.counts[at])])[np.searchsorted(starts, offsets[1:])]
+
+
+def decode(merges: Merges, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that token ids stand for, and where each text's bytes end."""
+    lengths = merges.lengths[ids]
+    return merges.bytes[spans(merges.starts[ids], lengths)], np.concatenate([[0], np.cumsum(lengths)])[ends]
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -223,12 +214,24 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
     ``token_ids`` packs the ids as little-endian unsigned 32-bit integers and
     ``decoded`` holds the bytes that they stand for. Null and empty texts have no
-    token. Other columns stay, but for earlier ones of these three names.
+    token; repeated rows are encoded each; an empty table gives none. Other
+    columns stay, but for earlier ones of these three names.
     """
-    codec = BytePairs(docs.sparkSession, rank_file)
-    encoded = docs.drop("token_ids", "n_tokens", "decoded").withColumn("token_ids", codec.encode("text"))
-    return encoded.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-                                "decoded": codec.decode("token_ids")})
+    ship_package(docs.sparkSession)
+    merges = docs.sparkSession.sparkContext.broadcast(Merges(read_ranks(rank_file)))
+    docs = docs.drop("token_ids", "n_tokens", "decoded")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(merges.value)
+        for batch in batches:
+            for row, data, offsets in byte_blocks(batch.column("text"), BLOCK_BYTES):
+                ids, ends = encoder.encode(data, offsets)
+                rows = batch.slice(row, len(ends))
+                yield pa.record_batch([*rows.columns, _pack(ids, ends), pa.array(np.diff(ends, prepend=0)), _pack(*decode(merges.value, ids, ends))],
+                                      names=[*rows.schema.names, "token_ids", "n_tokens", "decoded"])
+
+    added = T.StructType().add("token_ids", "binary").add("n_tokens", "long").add("decoded", "binary")
+    return docs.mapInArrow(encode, T.StructType(docs.schema.fields + added.fields))
 
 
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:

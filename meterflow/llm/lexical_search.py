@@ -22,8 +22,6 @@ from meterflow.llm.scratch import Scratch
 from meterflow.llm.words import Words, spans, text_blocks
 from meterflow.sources.tables import table_path
 
-#: What a word is, for counting; the index finds the same ones.
-WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 TOP = 20
 #: Entries (a word of a document) that a task gathers before it writes their strata.
 STRATA_ENTRIES = 2_000_000
@@ -76,6 +74,13 @@ def _strata(m: np.ndarray, ids: np.ndarray, text: np.ndarray, word: np.ndarray,
                            names=["m", "documents", "words", "first", "frequencies", "entries"])
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with a word, and their words."""
+    for batch in batches:
+        n = [np.diff(words.bounds) for words in text_blocks(batch.column(0), plain=True)]
+        yield pa.record_batch([[sum(int((x > 0).sum()) for x in n)], [sum(int(x.sum()) for x in n)]], names=["documents", "total"])
+
+
 def build_index(docs: DataFrame, documents: int, total: int) -> DataFrame:
     """The index of ``docs`` (``doc_id``, ``text``): rows of one length class, with the words that their documents hold.
 
@@ -244,9 +249,8 @@ def similar_documents(docs: DataFrame, items: DataFrame, top: int = TOP) -> Data
     first text counts; empty tables give no rows.
     """
     scratch = Scratch(docs.sparkSession)
-    docs = docs.filter("doc_id is not null")
-    n = F.regexp_count("text", F.lit(WORD)).cast("long")
-    documents, total = docs.select(n.alias("n")).filter("n > 0").agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(1))).first()
+    sizes = docs.filter("doc_id is not null").select("text").mapInArrow(_sizes, "documents long, total long")
+    documents, total = sizes.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(1))).first()
     index = scratch.save(build_index(docs, documents, total))
     return search_index(index, items, documents, top)
 
