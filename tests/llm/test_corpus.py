@@ -143,7 +143,8 @@ def test_edited_copies_lose_every_repeated_passage(spark):
 
 def test_repeated_lines(docs, none):
     got = {r.doc_id: r for r in repeated_lines.without_repeated_lines(docs).collect()}
-    assert set(got) == {2, 5}
+    assert set(got) == {2, 5, 14} and {i for i, r in got.items() if r.removed} == {2, 5}
+    assert [TEXTS[14][r.begin:r.end] for r in got[14].repeated] == ["Heading of a page\n"] and got[14].text == TEXTS[14]
     (span,) = got[5].removed
     assert TEXTS[5][span.begin:span.end] == PASSAGE + "\n"
     assert got[5].text == TEXTS[5].replace(PASSAGE + "\n", "") and got[2].text == ""
@@ -155,11 +156,44 @@ def test_single_repeated_lines_go_and_headings_stay(spark):
     texts = {1: f"{line}\nOne is new.\n{other}\n", 2: f"Two is new.\nSIGN up for our  weekly letter.\nSo is this.\n{other}\n\n{line}",
              3: "One is new.\nThree follows here, which is new."}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    (got,) = repeated_lines.without_repeated_lines(frame).collect()
-    assert got.doc_id == 2 and got.text == "Two is new.\nSo is this.\n"
+    got, rest = repeated_lines.without_repeated_lines(frame, min_words=5).orderBy("doc_id").collect()
+    assert got.doc_id == 2 and got.text == "Two is new.\nSo is this.\n" and rest.text == texts[3] and not rest.removed
     assert [texts[2][r.begin:r.end] for r in got.removed] == ["SIGN up for our  weekly letter.\n", f"{other}\n\n", line]
 
 
+def without_repeated_sentences(texts, min_words):
+    """Each text without runs of sentences that an earlier one holds, found one by one."""
+    seen, out = set(), {}
+    for i, text in sorted(texts.items()):
+        run, kept = [], []
+        for part in [*re.findall(r"(?s).*?(?:\n|[.!?]\s|$)", text), None]:
+            key = None if part is None else tuple(words_of(part))
+            if key == ():
+                (run if run else kept).append(part)
+            elif key in seen:
+                run.append(part)
+            else:
+                kept += run if sum(len(words_of(p)) for p in run) < min_words else []
+                run, kept = [], kept + ([part] if part else [])
+            seen.add(key)
+        out[i] = "".join(kept)
+    return out
+
+
+def test_passages_within_lines_go(spark):
+    rng = random.Random(8)
+    sentence = lambda: " ".join(prose(rng.random(), rng.randint(1, 15))) + rng.choice([". ", "! ", ".\n", "\n", "? "])
+    shared, texts = [sentence() for _ in range(60)], {}
+    for i in range(80):
+        at = rng.randrange(50)
+        texts[i] = "".join([*(sentence() for _ in range(rng.randint(0, 4))), *shared[at:at + rng.randint(0, 9)], *(sentence() for _ in range(rng.randint(1, 4)))])
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(frame).collect()}
+    expected = without_repeated_sentences(texts, repeated_lines.MIN_WORDS)
+    assert {i: got.get(i, t) for i, t in texts.items()} == expected
+    assert 20 < sum(expected[i] != t for i, t in texts.items()) < 80
+
+
 def test_contamination_tolerates_replaced_words(docs, items, none):
     (row,) = contamination.contaminated(docs, items).filter("item_id = 5").collect()
     assert (row.doc_id, row.first_word, row.n_words, row.n_equal) == (6, 50, 20, 19)
