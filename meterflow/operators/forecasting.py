@@ -51,9 +51,12 @@ def train_moments(split: DataFrame, key: str = "source_id", cols=FEATURES) -> Da
 
 
 def standard_scale(split: DataFrame, key: str = "source_id", cols=FEATURES) -> DataFrame:
-    """(x - train mean) / train population sd; a zero sd is replaced by 1."""
+    """(x - train mean) / train population sd; a zero sd is replaced by 1.
+
+    Every row stays; a series without train rows has no moments, so its features are NULL.
+    """
     m = train_moments(split, key, cols)
-    out = split.join(m, key)
+    out = split.join(m, key, "left")
     scaled = {}
     for c in cols:
         sd = F.col(f"{c}__sd")
@@ -181,7 +184,7 @@ def train_mlp(x, y, seed, hidden=(64, 32), max_epochs=400, batch=200, patience=1
 
 
 def mlp_forecast(scaled: DataFrame, key: str = "source_id", min_train: int = 100, seed: int = SEED) -> DataFrame:
-    """Per series network trained on scaled train rows, predicting the test rows.
+    """Per series network trained on scaled train rows, predicting the test rows; none for under ``min_train`` train rows.
 
     Returns (key, time, actual, prediction, weights) with the network weights as
     JSON on the first row of the series; rerunning gives the same predictions.

@@ -22,9 +22,29 @@ def _clean(spark, tables_dir):
     return inputs.cleaned(spark, tables_dir, "consumption")
 
 
+def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly feature table, with its month in ``ym``; built again once its input has changed."""
+    return inputs.derived(
+        spark, tables_dir, "features/hourly", ("consumption", "weather"),
+        lambda: ft.hourly_features(_clean(spark, tables_dir), inputs.cleaned(spark, tables_dir, "weather")), by_month="time")
+
+
 def features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly feature table, computed lazily from the raw tables."""
-    return ft.hourly_features(_clean(spark, tables_dir), inputs.cleaned(spark, tables_dir, "weather"))
+    """The hourly feature table."""
+    return stored_features(spark, tables_dir).select(*ft.HOURLY_FEATURE_COLUMNS)
+
+
+def features_between(spark: SparkSession, tables_dir: str, lo: str, hi: str) -> DataFrame:
+    """Hourly feature rows whose UTC date lies from ``lo`` to ``hi``; only the months in between are read."""
+    t = F.col("time")
+    inside = (t >= F.lit(lo).cast("timestamp")) & (t < F.lit(hi).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
+    return stored_features(spark, tables_dir).filter(F.col("ym").between(lo[:7], hi[:7]) & inside)
+
+
+def stored_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily rollup of the feature table, with its month in ``ym``; built again once its input has changed."""
+    return inputs.derived(spark, tables_dir, "features/daily", ("consumption", "weather"),
+                          lambda: ru.daily_rollup(features_frame(spark, tables_dir)), by_month="day")
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,5 +171,5 @@ def feature_view_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_average_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 30-row mean of each meter's daily energy."""
-    daily = ru.daily_rollup(features_frame(spark, tables_dir)).select("source_id", "day", "total_kwh")
+    daily = stored_daily(spark, tables_dir).select("source_id", "day", "total_kwh")
     return ru.trailing_mean(daily, "source_id", "day", "total_kwh", 30, "ma_30d")

@@ -10,7 +10,7 @@ from meterflow.operators import forecasting as fc
 from meterflow.operators.features import FEATURES, TARGET
 from meterflow.operators.stats import equal_width_bin
 from meterflow.plans.features import features_frame
-from meterflow.plans.inputs import reused
+from meterflow.plans.inputs import derived, reused
 from meterflow.sources.store import Store
 
 CHART_MODELS = (("Seasonal-naive", "seasonal_naive"), ("Ridge regression", "ridge"))
@@ -72,21 +72,21 @@ def mlp_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pred.select("source_id", "time", "actual", "prediction")
 
 
-def forecast_frame(spark: SparkSession, tables_dir: str, with_mlp: bool = True, split=None) -> DataFrame:
+def forecasts_of(split: DataFrame) -> DataFrame:
     """Hold-out rows with the actual load and each model's prediction (wide)."""
-    split = split if split is not None else split_frame(spark, tables_dir)
     test = split.filter(F.col("split") == "test").select(
         "source_id", "time", F.col(TARGET).alias("actual"), F.col("lag_168h").alias("seasonal_naive"))
     ridge = fc.ridge_predict(split, fc.ridge_fit(split)).select(
         "source_id", "time", F.col("prediction").alias("ridge"))
-    out = test.join(ridge, ["source_id", "time"], "left")
-    if with_mlp:
-        mlp = fc.mlp_forecast(fc.standard_scale(split)).select(
-            "source_id", "time", F.col("prediction").alias("mlp"))
-        out = out.join(mlp, ["source_id", "time"], "left")
-    else:
-        out = out.withColumn("mlp", F.lit(None).cast("double"))
-    return out.select("source_id", "time", "actual", "seasonal_naive", "ridge", "mlp")
+    mlp = fc.mlp_forecast(fc.standard_scale(split)).select("source_id", "time", F.col("prediction").alias("mlp"))
+    return test.join(ridge, ["source_id", "time"], "left").join(mlp, ["source_id", "time"], "left").select(
+        "source_id", "time", "actual", "seasonal_naive", "ridge", "mlp")
+
+
+def forecast_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hold-out forecasts; models are trained only once their input has changed."""
+    return derived(spark, tables_dir, "hold_out_forecasts", ("consumption", "weather"),
+                   lambda: forecasts_of(split_frame(spark, tables_dir)))
 
 
 def forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +123,7 @@ def best_model_of(metrics: DataFrame, split: DataFrame) -> DataFrame:
 
 def best_model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = split_frame(spark, tables_dir)
-    table = reused(forecast_frame(spark, tables_dir, split=split))
-    return best_model_of(fc.forecast_metrics(table), split)
+    return best_model_of(fc.forecast_metrics(forecast_frame(spark, tables_dir)), split)
 
 
 def best_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def final_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _chart_long(spark, tables_dir):
-    f = forecast_frame(spark, tables_dir, with_mlp=False)
+    f = forecast_frame(spark, tables_dir)
     long = f.unpivot(["source_id", "time", "actual"], [c for _, c in CHART_MODELS], "_col", "predicted")
     names = F.create_map(*[x for name, col in CHART_MODELS for x in (F.lit(col), F.lit(name))])
     return f, long.withColumn("model", names[F.col("_col")]).drop("_col")
@@ -192,13 +191,15 @@ def lookback_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit all three models per meter, store forecasts, evaluation summary and model report."""
+    """Fit all three models per meter, store forecasts, evaluation summary and model report.
+
+    Meters need train and test rows; the others are in the forecasts only.
+    """
     store = Store.for_input(spark, tables_dir)
     split = split_frame(spark, tables_dir)
-    store.replace(forecast_frame(spark, tables_dir, split=split), "forecasts")
-    table = store.read(spark, "forecasts")
-    store.replace(fc.forecast_metrics(table), "evaluation_summary")
+    store.replace(forecast_frame(spark, tables_dir), "forecasts")
+    judged = split.filter("split = 'train'").select("source_id").distinct()
+    store.replace(fc.forecast_metrics(store.read(spark, "forecasts").join(judged, "source_id", "left_semi")), "evaluation_summary")
     metrics = store.read(spark, "evaluation_summary")
-    best = best_model_of(metrics, split)
-    store.replace(best, "model_stats_json", fmt="json")
+    store.replace(best_model_of(metrics, split), "model_stats_json", fmt="json")
     return metrics.select("source_id", "model", "mae", "rmse", "mape")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,23 +53,35 @@ def cleaned_anew(spark: SparkSession, tables_dir: str, dataset: str) -> DataFram
     return cl.clean_despiked(despiked(spark, tables_dir, dataset), SPECS[dataset])
 
 
-def cleaned(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    """Cleaned hourly series of ``dataset``: 'consumption', 'generation' or 'weather'.
+def derived(spark: SparkSession, tables_dir: str, name: str, datasets: tuple[str, ...],
+            make: Callable[[], DataFrame], by_month: str | None = None) -> DataFrame:
+    """The stored table ``name``, built by ``make`` unless it is there and up to date.
 
-    Cleaned once for each state of the raw table and cleaning rules, then read
-    from the store. Each writer has its own folder, so jobs that start at the
-    same time do not disturb each other.
+    A table belongs to one state of the raw tables behind ``datasets`` and of
+    the cleaning rules; once they change, it is built again. Each writer has its
+    own folder, so jobs that start at the same time do not disturb each other.
+    With ``by_month``, a time column, the table has one folder per UTC month,
+    named in the column ``ym``, and a filter on it reads those months only.
     """
     prepare(spark)
     ship_package(spark)
     store = Store.for_input(spark, tables_dir)
-    state = repr((__version__, SPECS[dataset], file_state(spark, table_path(tables_dir, RAW_OF[dataset]))))
-    name = f"clean_series/{dataset}-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
-    done = store.finished(spark, f"{name}/*")
+    state = repr((__version__, [(SPECS[d], file_state(spark, table_path(tables_dir, RAW_OF[d]))) for d in datasets]))
+    folder = f"{name}-{hashlib.sha1(state.encode()).hexdigest()[:16]}"
+    done = store.finished(spark, f"{folder}/*")
     if not done:
-        done = [f"{name}/{uuid.uuid4().hex}"]
-        store.replace(cleaned_anew(spark, tables_dir, dataset), done[0])
-    return store.read(spark, done[0])
+        done = [f"{folder}/{uuid.uuid4().hex}"]
+        table = make()
+        if by_month:
+            table = table.withColumn("ym", F.date_format(by_month, "yyyy-MM")).repartitionByRange("ym", "source_id", by_month)
+        store.replace(table, done[0], partition_by=["ym"] if by_month else None)
+    found = store.read(spark, done[0])
+    return found.withColumn("ym", F.col("ym").cast("string")) if by_month else found
+
+
+def cleaned(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """Cleaned hourly series of ``dataset``: 'consumption', 'generation' or 'weather'."""
+    return derived(spark, tables_dir, f"clean_series/{dataset}", (dataset,), lambda: cleaned_anew(spark, tables_dir, dataset))
 
 
 def cleaned_with_report(spark: SparkSession, tables_dir: str, dataset: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from meterflow.operators.stats import pearson
 from meterflow.operators import rollups as ru
 from meterflow.plans import inputs
 from meterflow.plans.inputs import reused
-from meterflow.plans.features import features_frame
+from meterflow.plans.features import features_between, features_frame, stored_daily
 from meterflow.plans.rollups import daily_frame, generation_daily_frame, monthly_frame
 from meterflow.sources.store import Store
 
@@ -141,6 +141,43 @@ def selection_kpis(spark: SparkSession, tables_dir: str, lo: str = SELECTION["lo
         F.avg(F.when(sel, F.col("tavg_c"))).alias("mean_temp"))
 
 
+def consumption_page(spark: SparkSession, tables_dir: str, lo: str = SELECTION["lo"], hi: str = SELECTION["hi"],
+                     day_type: str = "Weekday") -> DataFrame:
+    """Every figure of the consumption page for UTC dates [lo, hi] and a day type ('All', 'Weekday' or 'Weekend').
+
+    One row per meter and value: ``panel`` (kpi, profile, heatmap, monthly,
+    submeter, temperature), ``series`` and ``x`` within it, and ``value``. All
+    hourly panels come from one pass over the months in range of the stored
+    feature table; the temperature panel reads the stored daily rollup.
+    """
+    hours = features_between(spark, tables_dir, lo, hi)
+    if day_type != "All":
+        hours = hours.filter(F.col("is_weekend") == int(day_type == "Weekend"))
+    load = F.col("active_power_kwh")
+    keys = ["source_id", "is_weekend", "dow", "hour", "season", "ym"]
+    groups = hours.groupingSets(
+        [["source_id"], ["source_id", "is_weekend", "hour"], ["source_id", "dow", "hour"], ["source_id", "season", "ym"]], *keys).agg(
+        F.count(load).cast("double").alias("hours"), F.avg(load).alias("mean_load"), F.max(load).alias("peak_load"),
+        F.avg("tavg_c").alias("mean_temp"), F.sum(load).alias("total"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(label) for label, c in CIRCUITS],
+        *[F.grouping(k).alias(f"no_{k}") for k in keys[1:]])
+    hour, row = F.col("hour").cast("string"), lambda panel, series, x, value: F.struct(
+        F.lit(panel).alias("panel"), series.alias("series"), x.alias("x"), value.alias("value"))
+    kind = F.when(F.col("is_weekend") == 1, "Weekend").otherwise("Weekday")
+    figures = (F.when(F.col("no_ym") == 0, F.array(row("monthly", F.col("season"), F.col("ym"), F.col("total")),
+                                                   *[row("submeter", F.lit(c), F.col("ym"), F.col(c)) for c, _ in CIRCUITS]))
+               .when(F.col("no_dow") == 0, F.array(row("heatmap", F.col("dow").cast("string"), hour, F.col("mean_load"))))
+               .when(F.col("no_hour") == 0, F.array(row("profile", kind, hour, F.col("mean_load"))))
+               .otherwise(F.array(*[row("kpi", F.lit(k), F.lit(""), F.col(k)) for k in ("hours", "mean_load", "peak_load", "mean_temp")])))
+    days = stored_daily(spark, tables_dir).filter(
+        F.col("ym").between(lo[:7], hi[:7]) & F.to_date("day").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+        & F.col("temp_c").isNotNull() & F.col("total_kwh").isNotNull())
+    days = days.join(days.groupBy("source_id").count().filter("count > 2").select("source_id"), "source_id", "left_semi")
+    points = days.select("source_id", F.date_format("day", "yyyy-MM-dd").alias("x"), "temp_c", "total_kwh").unpivot(
+        ["source_id", "x"], ["temp_c", "total_kwh"], "series", "value")
+    return groups.select("source_id", F.inline(figures)).unionByName(
+        points.select("source_id", F.lit("temperature").alias("panel"), "series", "x", "value"))
+
+
 def capacity_factor_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per turbine mean daily capacity factor in percent per calendar month, years pooled."""
     g = generation_daily_frame(spark, tables_dir).filter(F.col("capacity_factor").isNotNull())
@@ -177,14 +214,10 @@ def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for ds in inputs.SPECS:
         clean, report = inputs.cleaned_with_report(spark, tables_dir, ds)
-        raw = report.groupBy(F.lit(ds).alias("dataset")).agg(F.sum("raw_rows").alias("raw_rows"))
-        kept = clean.groupBy(F.lit(ds).alias("dataset")).agg(
-            F.count(F.lit(1)).alias("clean_rows"),
-            F.round(F.lit(100.0) * F.avg("completeness"), 2).alias("completeness_pct"))
-        parts.append(raw.join(kept, "dataset", "left"))
-    per = reduce(DataFrame.unionByName, parts).select(
-        "dataset", F.col("raw_rows").cast("long"),
-        F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows"), "completeness_pct")
+        raw = report.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("long").alias("raw_rows"))
+        kept = clean.agg(F.count(F.lit(1)).alias("clean_rows"), F.round(F.lit(100.0) * F.avg("completeness"), 2).alias("completeness_pct"))
+        parts.append(raw.join(kept).select(F.lit(ds).alias("dataset"), "*"))
+    per = reduce(DataFrame.unionByName, parts)
     overall = per.groupBy(F.lit("all").alias("dataset")).agg(
         F.sum("raw_rows").alias("raw_rows"), F.sum("clean_rows").alias("clean_rows"),
         F.round(F.avg("completeness_pct"), 2).alias("completeness_pct"))
@@ -210,16 +243,8 @@ SAMPLE_ROWS, SAMPLE_SEED = 5000, 1
 
 def filter_date_range(spark: SparkSession, tables_dir: str, lo: str = DATE_RANGE[0],
                       hi: str = DATE_RANGE[1]) -> DataFrame:
-    """Hourly feature rows whose UTC date lies in [lo, hi], every hour of hi included.
-
-    Written as a half-open timestamp range so the predicate reaches the scan of
-    a stored feature table and its month partitions.
-    """
-    t = F.col("time")
-    lo_ts = F.lit(lo).cast("timestamp")
-    hi_ts = F.lit(hi).cast("timestamp") + F.expr("INTERVAL 1 DAY")
-    return features_frame(spark, tables_dir).filter((t >= lo_ts) & (t < hi_ts)).select(
-        "source_id", "time", "active_power_kwh", "is_weekend")
+    """Hourly feature rows whose UTC date lies in [lo, hi], every hour of hi included; other months are not read."""
+    return features_between(spark, tables_dir, lo, hi).select("source_id", "time", "active_power_kwh", "is_weekend")
 
 
 def filter_day_type(spark: SparkSession, tables_dir: str, day_type: str = "Weekday") -> DataFrame:

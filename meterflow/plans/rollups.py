@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import rollups as ru
 from meterflow.plans import inputs
-from meterflow.plans.features import features_frame
+from meterflow.plans.features import stored_daily
 from meterflow.sources.store import Store
 
 DAILY_COLUMNS = ("source_id", "day", "total_kwh", "mean_kw", "peak_kw", "min_kw", "peak_hour", "par",
@@ -14,7 +14,7 @@ DAILY_COLUMNS = ("source_id", "day", "total_kwh", "mean_kw", "peak_kw", "min_kw"
 
 
 def daily_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ru.daily_rollup(features_frame(spark, tables_dir)).select(*DAILY_COLUMNS)
+    return stored_daily(spark, tables_dir).select(*DAILY_COLUMNS)
 
 
 def monthly_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

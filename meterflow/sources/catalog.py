@@ -27,15 +27,12 @@ def constraint_counts(df: DataFrame, name: str, key: str, time: str, dim: DataFr
     """
     k, t = F.col(key), F.col(time)
     keyed = df.filter(k.isNotNull() & t.isNotNull())
-    dups = keyed.groupBy(key, time).agg(F.count(F.lit(1)).alias("_c")).groupBy(
-        F.lit(name).alias("table_name")).agg(F.sum(F.col("_c") - 1).alias("duplicate_rows"))
+    dups = keyed.groupBy(key, time).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum(F.col("_c") - 1).alias("duplicate_rows"))
     ids = dim.select(F.col(dim_key).alias(key)).distinct()
-    orphans = df.join(ids, key, "left_anti").groupBy(F.lit(name).alias("table_name")).agg(
-        F.count(F.lit(1)).alias("orphan_rows"))
-    base = df.groupBy(F.lit(name).alias("table_name")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(k.isNull() | t.isNull()).alias("null_keys"))
-    out = base.join(dups, "table_name", "left").join(orphans, "table_name", "left")
-    return out.select("table_name", F.col("rows").cast("long"), F.col("null_keys").cast("long"),
+    orphans = df.join(ids, key, "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    base = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(k.isNull() | t.isNull()).alias("null_keys"))
+    # Three frames of one row each, also for an empty table.
+    return base.join(dups).join(orphans).select(F.lit(name).alias("table_name"), F.col("rows").cast("long"), F.col("null_keys").cast("long"),
                       F.coalesce("duplicate_rows", F.lit(0)).cast("long").alias("duplicate_rows"),
                       F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"))
 
@@ -45,12 +42,9 @@ def load_counts(df: DataFrame, source: str, key: str, time: str, start: str, end
     t = F.col(time)
     ok = t.isNotNull() & F.col(key).isNotNull() & on_grid(t, start, end)
     good = df.filter(ok)
-    inserted = good.select(key, time).distinct().groupBy(F.lit(source).alias("source")).agg(
-        F.count(F.lit(1)).alias("rows_inserted"))
-    totals = df.groupBy(F.lit(source).alias("source")).agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.coalesce(ok, F.lit(False))).alias("rows_rejected"))
-    out = totals.join(inserted, "source", "left")
-    ins = F.coalesce("rows_inserted", F.lit(0))
-    return out.select("source", F.col("rows_read").cast("long"), ins.cast("long").alias("rows_inserted"),
+    inserted = good.select(key, time).distinct().agg(F.count(F.lit(1)).alias("rows_inserted"))
+    totals = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.coalesce(ok, F.lit(False))).alias("rows_rejected"))
+    ins = F.col("rows_inserted")
+    return totals.join(inserted).select(F.lit(source).alias("source"), F.col("rows_read").cast("long"), ins.cast("long").alias("rows_inserted"),
                       (F.col("rows_read") - ins - F.col("rows_rejected")).cast("long").alias("rows_updated"),
                       F.col("rows_rejected").cast("long"))
