@@ -101,22 +101,48 @@ def inject_faults(series: DataFrame, key: str = "source_id", value: str = "activ
     Returns (key, time, value, truth) for series with more than ``min_rows`` rows.
     """
     s = positions(series.select(key, "time", value), key).filter(F.col("n") > min_rows)
+    factors = _fault_rows(fault_events(s, key, seed)).groupBy(key, "pos").agg(F.product("factor").alias("_f"))
+    out = s.join(factors, [key, "pos"], "left")
+    return out.select(key, "time", (F.col(value) * F.coalesce("_f", F.lit(1.0))).alias("value"),
+                      F.col("_f").isNotNull().alias("truth"))
+
+
+def fault_events(s: DataFrame, key: str = "source_id", seed: int = SEED) -> DataFrame:
+    """The faults drawn for series with positions ``pos`` and length ``n``: (key, kind, pos, n_rows, factor)."""
     lo, hi = OUTAGE_LEN
     out_starts = _draw_rows(s, key, "outage", OUTAGES, seed)
     length = (F.lit(lo) + F.floor(uniform(F.lit(seed), F.lit("len"), F.col(key), F.col("pos"))
                                   * F.lit(hi - lo + 1))).cast("int")
     f_lo, f_hi = OUTAGE_FACTOR
     factor = F.lit(f_lo) + uniform(F.lit(seed), F.lit("depth"), F.col(key), F.col("pos")) * F.lit(f_hi - f_lo)
-    outages = out_starts.select(
-        key, F.explode(F.sequence(F.col("pos"), F.col("pos") + length - 1)).alias("pos"), factor.alias("f"))
+    outages = out_starts.select(key, F.lit("outage").alias("kind"), "pos", length.alias("n_rows"), factor.alias("factor"))
     s_lo, s_hi = SPIKE_FACTOR
     spikes = _draw_rows(s, key, "spike", SPIKES, seed).select(
-        key, "pos", (F.lit(s_lo) + uniform(F.lit(seed), F.lit("height"), F.col(key), F.col("pos"))
-                     * F.lit(s_hi - s_lo)).alias("f"))
-    factors = outages.unionByName(spikes).groupBy(key, "pos").agg(F.product("f").alias("_f"))
-    out = s.join(factors, [key, "pos"], "left")
-    return out.select(key, "time", (F.col(value) * F.coalesce("_f", F.lit(1.0))).alias("value"),
-                      F.col("_f").isNotNull().alias("truth"))
+        key, F.lit("spike").alias("kind"), "pos", F.lit(1).alias("n_rows"), (F.lit(s_lo) + uniform(F.lit(seed), F.lit("height"), F.col(key), F.col("pos"))
+                     * F.lit(s_hi - s_lo)).alias("factor"))
+    return outages.unionByName(spikes)
+
+
+def _fault_rows(events: DataFrame) -> DataFrame:
+    """One row for each position that a fault covers; ``first`` is where the fault begins."""
+    return events.withColumn("first", F.col("pos")).withColumn(
+        "pos", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n_rows") - 1)))
+
+
+def event_scores(events: DataFrame, flags: DataFrame, key: str = "source_id") -> DataFrame:
+    """Whether and how late each fault was noticed.
+
+    ``flags`` holds (key, time, is_anomaly) for the series that ``events`` were
+    drawn for. Each fault is an event of its own, also where faults overlap:
+    ``event_id`` numbers the outages from 1 in time order, then the spikes.
+    """
+    rows = positions(flags, key).select(key, "pos", "time", "is_anomaly")
+    seen = _fault_rows(events).join(rows, [key, "pos"]).groupBy(key, "kind", "first", "n_rows").agg(
+        F.min("time").alias("start_time"), F.min(F.when(F.col("is_anomaly"), F.col("pos") - F.col("first"))).alias("delay_rows"))
+    number = F.row_number().over(Window.partitionBy(key, "kind").orderBy("first"))
+    return seen.select(
+        key, (number + F.when(F.col("kind") == "spike", OUTAGES).otherwise(0)).alias("event_id"), "kind", "start_time",
+        F.col("n_rows").cast("long").alias("n_rows"), F.col("delay_rows").isNotNull().alias("detected"), F.col("delay_rows").cast("long").alias("delay_rows"))
 
 
 def scores(flags: DataFrame, key: str = "source_id") -> DataFrame:

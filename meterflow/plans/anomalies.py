@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import anomalies as an
+from meterflow.operators.cleaning import GRID_END, GRID_START
 from meterflow.plans import inputs
 from meterflow.sources.store import Store
+from meterflow.sources.tables import stream_raw
+from meterflow.streaming.anomalies import JUDGED, judge_arrivals
+from meterflow.streaming.rollups import usable
 
 APPROX_ACCURACY = 10000
 
@@ -74,6 +78,29 @@ def anomaly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "precision", "recall")
 
 
+def fault_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per injected fault, whether the detector noticed it and after how many rows; recall and delay per meter stored."""
+    series = _clean(spark, tables_dir)
+    injected = an.inject_faults(series)
+    flags = an.detect(injected.select("source_id", "time", F.col("value").alias("active_power_kwh")))
+    drawn = an.fault_events(an.positions(series).filter(F.col("n") > an.MIN_ROWS))
+    store = Store.for_input(spark, tables_dir)
+    store.replace(an.event_scores(drawn, flags), "fault_events")
+    events = store.read(spark, "fault_events")
+    store.replace(events.groupBy("source_id").agg(
+        F.avg(F.col("detected").cast("int")).alias("recall"), F.avg("delay_rows").alias("mean_delay_rows")), "fault_event_summary")
+    return events
+
+
+def online_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags for readings as they arrive, each judged against its meter's history so far; appended to a stored table."""
+    inputs.raw(spark, tables_dir, "meter_readings")
+    root = Store.for_input(spark, tables_dir).path("streams/reading_alerts")
+    readings = usable(stream_raw(spark, tables_dir, "meter_readings"), inputs.raw(spark, tables_dir, "meter_sources"), GRID_START, GRID_END)
+    judge_arrivals(readings, f"{root}/judged", f"{root}/_checkpoint")
+    return spark.read.schema(JUDGED).parquet(f"{root}/judged")
+
+
 def anomalies_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter flag counts for each of the 24 hours, zero-filled."""
     d = detections(spark, tables_dir)

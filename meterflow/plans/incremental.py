@@ -12,9 +12,9 @@ from meterflow.functions.timegrid import on_grid
 from meterflow.operators import cleaning as cl
 from meterflow.operators.rollups import monthly_from_daily
 from meterflow.plans import inputs
-from meterflow.schemas import METER_READINGS, RAW_TABLES
+from meterflow.schemas import METER_READINGS
 from meterflow.sources.store import Store, write_counted
-from meterflow.sources.tables import table_path
+from meterflow.sources.tables import stream_raw
 from meterflow.streaming import rollups as sr
 
 GRID_START, GRID_END = cl.GRID_START, cl.GRID_END
@@ -213,9 +213,7 @@ def _stream_rollup(spark: SparkSession, tables_dir: str, raw_name: str, measures
     root = store.path(f"streams/{name}")
     upsert = sr.DailyUpsert(root, inputs.raw(spark, tables_dir, "meter_sources"), measures, rollup,
                             GRID_START, GRID_END)
-    glob = table_path(tables_dir, raw_name)[:-1] + "[t]"
-    stream = spark.readStream.schema(RAW_TABLES[raw_name]).option("maxFilesPerTrigger", 1).parquet(glob)
-    sr.run_daily_stream(stream, upsert, f"{root}/_checkpoint")
+    sr.run_daily_stream(stream_raw(spark, tables_dir, raw_name), upsert, f"{root}/_checkpoint")
     return spark.read.parquet(upsert.daily_path).drop("d")
 
 

@@ -27,3 +27,10 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     and only the columns a query uses reach the scan.
     """
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def stream_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One raw table as a stream of its files, in the order in which they arrived."""
+    # Written as a pattern, as a stream reads a folder or a pattern but no single file.
+    pattern = table_path(tables_dir, name)[:-1] + "[t]"
+    return spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", 1).parquet(pattern)
