@@ -11,10 +11,11 @@ a bounded reporting span is at most a few tens of thousands of rows.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.features import FEATURES, TARGET
@@ -64,20 +65,21 @@ def standard_scale(split: DataFrame, key: str = "source_id", cols=FEATURES) -> D
     return out.withColumns(scaled).drop(*[f"{c}__{s}" for c in cols for s in ("mean", "sd")])
 
 
-def ridge_fit(split: DataFrame, key: str = "source_id", alpha: float = RIDGE_ALPHA) -> DataFrame:
+def ridge_fit(split: DataFrame, key: str = "source_id", alpha: float = RIDGE_ALPHA,
+              features: tuple[str, ...] = FEATURES, target: str = TARGET) -> DataFrame:
     """Per series intercept and weights minimising SSE + alpha * |w|^2 on train rows.
 
     Two aggregation passes (means, then centred cross products) feed a 12 x 12
     solve per series in ``mapInPandas``; the intercept is not penalised.
     """
     train = split.filter(F.col("split") == "train").select(
-        key, *[F.col(c).cast("double").alias(c) for c in FEATURES], F.col(TARGET).cast("double"))
-    means = train.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.avg(TARGET).alias("_my"),
-                                   *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(FEATURES)])
+        key, *[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double"))
+    means = train.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_my"),
+                                   *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(features)])
     c = train.join(means, key)
-    dx = [F.col(f) - F.col(f"_m{i}") for i, f in enumerate(FEATURES)]
-    dy = F.col(TARGET) - F.col("_my")
-    k = len(FEATURES)
+    dx = [F.col(f) - F.col(f"_m{i}") for i, f in enumerate(features)]
+    dy = F.col(target) - F.col("_my")
+    k = len(features)
     aggs = [F.sum(dx[i] * dx[j]).alias(f"_s{i}_{j}") for i in range(k) for j in range(i, k)]
     aggs += [F.sum(dx[i] * dy).alias(f"_t{i}") for i in range(k)]
     gram = c.groupBy(key).agg(*aggs).join(means, key)
@@ -100,13 +102,15 @@ def ridge_fit(split: DataFrame, key: str = "source_id", alpha: float = RIDGE_ALP
     return gram.mapInPandas(solve, schema)
 
 
+def linear(features: tuple[str, ...]) -> Column:
+    """intercept + weights . features, for rows with fitted coefficients."""
+    return reduce(lambda total, f: total + F.col("weights")[f[0]] * F.col(f[1]).cast("double"), enumerate(features), F.col("intercept"))
+
+
 def ridge_predict(split: DataFrame, coefs: DataFrame, key: str = "source_id") -> DataFrame:
     """b + w . x for every test row of a series with coefficients."""
     test = split.filter(F.col("split") == "test")
-    pred = F.col("intercept")
-    for i, c in enumerate(FEATURES):
-        pred = pred + F.col("weights")[i] * F.col(c).cast("double")
-    return test.join(coefs, key).select(key, "time", F.col(TARGET).alias("actual"), pred.alias("prediction"))
+    return test.join(coefs, key).select(key, "time", F.col(TARGET).alias("actual"), linear(FEATURES).alias("prediction"))
 
 
 class _MLP:

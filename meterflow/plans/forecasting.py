@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators import forecasting as fc
-from meterflow.operators.features import FEATURES, TARGET
+from meterflow.operators import outlook
+from meterflow.operators.features import FEATURES, TARGET, with_rolling
 from meterflow.operators.stats import equal_width_bin
 from meterflow.plans.features import features_frame
-from meterflow.plans.inputs import derived, reused
+from meterflow.plans.inputs import cleaned, derived, reused
 from meterflow.sources.store import Store
 
 CHART_MODELS = (("Seasonal-naive", "seasonal_naive"), ("Ridge regression", "ridge"))
@@ -190,6 +191,17 @@ def lookback_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.filter(F.col("_r") > SEQUENCE_ROWS).select("source_id", "time", "split", "seq", "y")
 
 
+def day_ahead_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every meter's next day of hourly load, forecast each midnight of the final 60 days from what is known by then."""
+    return outlook.day_ahead(cleaned(spark, tables_dir, "consumption"))
+
+
+def pooled_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hold-out hours of every meter, also of new ones, forecast from what all meters have in common."""
+    known = with_rolling(features_frame(spark, tables_dir), include_current=False)
+    return outlook.pooled(reused(fc.chronological_split(fc.supervised(known))))
+
+
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit all three models per meter, store forecasts, evaluation summary and model report.
 
