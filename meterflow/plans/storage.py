@@ -42,6 +42,15 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_csv(spark, path, CLEAN_CONSUMPTION)
 
 
+def load_feed(spark: SparkSession, path: str, store: Store) -> DataFrame:
+    """Load a raw CSV feed of meter readings: sound rows into one stored table, damaged lines into another; returns both."""
+    store.replace(files.read_feed(spark, path, RAW_TABLES["meter_readings"]), "feed_lines")
+    lines = store.read(spark, "feed_lines")
+    store.replace(lines.filter("line is null").drop("reason", "line"), "feed_readings")
+    store.replace(lines.filter("line is not null").select("reason", "line"), "feed_damaged_lines")
+    return store.read(spark, "feed_readings").unionByName(store.read(spark, "feed_damaged_lines"), allowMissingColumns=True)
+
+
 def raw_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw weather observations persisted unchanged as Parquet and read back."""
     store = Store.for_input(spark, tables_dir)
