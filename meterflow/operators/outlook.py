@@ -2,19 +2,22 @@
 
 ``day_ahead`` predicts the next day's hours at midnight from each series' own
 past. ``pooled`` predicts the next hour of every series, also of those without
-a training period, from what all series have in common.
+a training period, from what all series have in common. ``monthly_models``
+trains a model for every month from the rows before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import calendar as cal
-from meterflow.operators.features import TARGET
-from meterflow.operators.forecasting import HOLDOUT_DAYS, linear, ridge_fit
+from meterflow.operators.features import FEATURES, TARGET
+from meterflow.operators.forecasting import HOLDOUT_DAYS, RIDGE_ALPHA, linear, ridge_fit
 
 MIN_ROWS = 168
 #: Training rows at which a series' own departure from the common model counts half.
@@ -87,3 +90,53 @@ def pooled(split: DataFrame, key: str = "source_id") -> DataFrame:
     trust = F.col("train_rows") / (F.col("train_rows") + TRUST_ROWS)
     found = (F.col("_common") + F.coalesce(trust * linear(HOUR_FEATURES), F.lit(0.0))) * F.col("_scale")
     return test.select(key, "time", F.col(TARGET).alias("actual"), F.coalesce(F.greatest(found, F.when(found.isNotNull(), 0.0)), "_naive").alias("prediction"))
+
+
+def monthly_models(rows: DataFrame, key: str = "source_id", alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """Weights of a ridge regression for each month of a series, fitted on all rows before the month.
+
+    ``rows`` has ``FEATURES``, the load and ``month``. Each month is summed up
+    once; the sums before a month give its model, so old rows are read once
+    however many months follow. Returns (key, month, train_rows, intercept,
+    weights) for months with earlier rows.
+    """
+    columns = [*FEATURES, TARGET]
+    k = len(columns)
+    centre = rows.groupBy(key).agg(*[F.avg(c).alias(f"_c{i}") for i, c in enumerate(columns)])
+    d = [F.col(c) - F.col(f"_c{i}") for i, c in enumerate(columns)]
+    sums = rows.join(centre, key).groupBy(key, "month").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.first(f"_c{i}") for i in range(k)]).alias("centre"),
+        F.array(*[F.sum(x) for x in d]).alias("sums"), F.array(*[F.sum(d[i] * d[j]) for i in range(k) for j in range(i, k)]).alias("products"))
+
+    def solve(months: pd.DataFrame) -> pd.DataFrame:
+        months = months.sort_values("month")
+        n, total, products, out = 0, np.zeros(k), np.zeros((k, k)), []
+        for m in months.itertuples(index=False):
+            if n:
+                spread = products - np.outer(total, total) / n
+                weights = np.linalg.solve(spread[:-1, :-1] + alpha * np.eye(k - 1), spread[:-1, -1])
+                mean = m.centre + total / n
+                out.append((getattr(m, key), m.month, n, mean[-1] - weights @ mean[:-1], weights))
+            upper = np.zeros((k, k))
+            upper[np.triu_indices(k)] = m.products
+            n, total, products = n + m.n, total + m.sums, products + upper + np.triu(upper, 1).T
+        return pd.DataFrame(out, columns=[key, "month", "train_rows", "intercept", "weights"])
+
+    return sums.groupBy(key).applyInPandas(solve, f"{key} long, month timestamp, train_rows long, intercept double, weights array<double>")
+
+
+def model_registry(rows: DataFrame, models: DataFrame, key: str = "source_id") -> DataFrame:
+    """Error of each month's model and of repeating last week, and which of the two should serve that month.
+
+    The one that did better in the series' latest earlier month serves; the
+    simple one does so at first and on a tie.
+    """
+    load = F.col(TARGET)
+    rmse = lambda p: F.round(F.sqrt(F.avg((p - load) * (p - load))), 3)
+    months = rows.join(models, [key, "month"]).groupBy(key, "month").agg(
+        F.first("train_rows").alias("train_rows"), F.count(load).alias("test_rows"), rmse(F.col("lag_168h")).alias("naive"), rmse(linear(FEATURES)).alias("ridge"))
+    better = F.coalesce(F.lag(F.col("ridge") < F.col("naive")).over(Window.partitionBy(key).orderBy("month")), F.lit(False))
+    both = F.array(*[F.struct(F.lit(name).alias("model"), F.col(c).alias("rmse"), (better == F.lit(serves)).alias("serving"))
+                     for name, c, serves in (("Seasonal-naive", "naive", False), ("Ridge regression", "ridge", True))])
+    return months.withColumn("_both", both).select(key, "month", "train_rows", "test_rows", F.inline("_both")).select(
+        key, "month", "model", "train_rows", "test_rows", "rmse", "serving")

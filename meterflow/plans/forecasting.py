@@ -202,6 +202,15 @@ def pooled_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.pooled(reused(fc.chronological_split(fc.supervised(known))))
 
 
+def monthly_model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every month's load model per meter, its error on that month and whether it should serve; weights stored."""
+    known = with_rolling(features_frame(spark, tables_dir), include_current=False)
+    rows = reused(fc.supervised(known).withColumn("month", F.date_trunc("month", "time")))
+    store = Store.for_input(spark, tables_dir)
+    store.replace(outlook.monthly_models(rows), "monthly_model_weights")
+    return outlook.model_registry(rows, store.read(spark, "monthly_model_weights"))
+
+
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit all three models per meter, store forecasts, evaluation summary and model report.
 
