@@ -6,4 +6,4 @@ Operators are plain functions from DataFrame to DataFrame; jobs in
 """
 
 __all__ = ["__version__"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -156,11 +156,12 @@ class _MLP:
             vh = self.v[j] / (1 - b2 ** self.t)
             p -= self.lr * mh / (np.sqrt(vh) + eps)
 
-    def export(self):
-        return json.dumps({"w": [w.tolist() for w in self.w], "b": [b.tolist() for b in self.b]})
+    def export(self, centre, scale):
+        """The weights as JSON, with what turns an output into a load."""
+        return json.dumps({"w": [w.tolist() for w in self.w], "b": [b.tolist() for b in self.b], "centre": centre, "scale": scale})
 
 
-def train_mlp(x, y, seed, hidden=(64, 32), max_epochs=400, batch=200, patience=10, tol=1e-4,
+def train_mlp(x, y, seed, hidden=(64, 32), max_epochs=400, batch=200, patience=10, tol=1e-3,
               val_share=0.1):
     """Train with early stopping on a held-back share of the rows; returns the best network."""
     rng = np.random.default_rng(seed)
@@ -206,11 +207,13 @@ def mlp_forecast(scaled: DataFrame, key: str = "source_id", min_train: int = 100
         sid = int(pdf[key].iloc[0])
         x = train[list(FEATURES)].to_numpy(dtype=float)
         y = train[TARGET].to_numpy(dtype=float)
-        net = train_mlp(x, y, seed=[seed, sid & 0xFFFFFFFF, sid >> 32])
-        pred = net.predict(test[list(FEATURES)].to_numpy(dtype=float))
+        # A small meter's errors would else end the training at once.
+        centre, scale = y.mean(), y.std() or 1.0
+        net = train_mlp(x, (y - centre) / scale, seed=[seed, sid & 0xFFFFFFFF, sid >> 32])
+        pred = net.predict(test[list(FEATURES)].to_numpy(dtype=float)) * scale + centre
         return pd.DataFrame({key: test[key].to_numpy(), "time": test["time"].to_numpy(),
                              "actual": test[TARGET].to_numpy(dtype=float), "prediction": pred,
-                             "weights": [net.export(), *[None] * (len(test) - 1)]})
+                             "weights": [net.export(centre, scale), *[None] * (len(test) - 1)]})
 
     schema = f"{key} long, time timestamp, actual double, prediction double, weights string"
     return scaled.select(*cols).groupBy(key).applyInPandas(fit, schema)

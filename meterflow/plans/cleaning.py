@@ -20,7 +20,7 @@ CLEAN_SCHEMAS = {"consumption": CLEAN_CONSUMPTION, "generation": CLEAN_GENERATIO
 def _store_clean(spark: SparkSession, tables_dir: str, dataset: str, by_month: bool) -> DataFrame:
     """Clean one dataset, store it (by month where asked) with its report, read it back."""
     store = Store.for_input(spark, tables_dir)
-    clean, report = inputs.cleaned_with_report(spark, tables_dir, dataset)
+    clean, report = inputs.cleaned(spark, tables_dir, dataset), inputs.cleaning_stats(spark, tables_dir, dataset)
     name = f"clean_{dataset}"
     if by_month:
         clean = clean.withColumn("ym", F.date_format("time", "yyyy-MM"))
@@ -48,8 +48,8 @@ def clean_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_report_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = [inputs.cleaned_with_report(spark, tables_dir, ds)[1] for ds in inputs.SPECS]
-    return reduce(DataFrame.unionByName, parts)
+    inputs.clean_all(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [inputs.cleaning_stats(spark, tables_dir, ds) for ds in inputs.SPECS])
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:

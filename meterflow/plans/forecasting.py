@@ -106,6 +106,11 @@ def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark, "evaluation_summary")
 
 
+def judged_metrics(table: DataFrame, split: DataFrame) -> DataFrame:
+    """Hold-out errors of the meters that have train rows."""
+    return fc.forecast_metrics(table.join(split.filter("split = 'train'").select("source_id").distinct(), "source_id", "left_semi"))
+
+
 def best_model_of(metrics: DataFrame, split: DataFrame) -> DataFrame:
     order = fc.model_order(F.col("model"))
     best = metrics.groupBy("source_id").agg(
@@ -219,8 +224,7 @@ def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.for_input(spark, tables_dir)
     split = split_frame(spark, tables_dir)
     store.replace(forecast_frame(spark, tables_dir), "forecasts")
-    judged = split.filter("split = 'train'").select("source_id").distinct()
-    store.replace(fc.forecast_metrics(store.read(spark, "forecasts").join(judged, "source_id", "left_semi")), "evaluation_summary")
+    store.replace(judged_metrics(store.read(spark, "forecasts"), split), "evaluation_summary")
     metrics = store.read(spark, "evaluation_summary")
     store.replace(best_model_of(metrics, split), "model_stats_json", fmt="json")
     return metrics.select("source_id", "model", "mae", "rmse", "mape")

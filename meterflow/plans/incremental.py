@@ -104,13 +104,12 @@ def refreshed_days(rows: DataFrame, refresh_at: str, rollup=sr.consumption_daily
                    start_days: int = REFRESH_START_DAYS, end_hours: int = REFRESH_END_HOURS) -> DataFrame:
     """What one refresh at ``refresh_at`` (R) writes: the buckets in [R - start_days, R - end_hours),
     computed from the first arrivals received by R."""
-    r = F.lit(refresh_at).cast("timestamp")
-    lo = r - F.expr(f"INTERVAL {start_days} DAYS")
-    hi = r - F.expr(f"INTERVAL {end_hours} HOURS")
-    day = F.date_trunc("day", "time")
-    seen = rows.filter(F.col("received_at") <= r)
-    firsts = cl.dedup_first(seen, ["source_id", "time"], "seq_no").filter((day >= lo) & (day < hi))
-    return rollup(firsts)
+    at = dt.datetime.fromisoformat(refresh_at)
+    # The first and last whole day, as times that a scan can compare with the statistics of its files.
+    since = lambda t: dt.datetime.combine(t.date(), dt.time()) + dt.timedelta(days=t.time() > dt.time())
+    lo, hi = since(at - dt.timedelta(days=start_days)), since(at - dt.timedelta(hours=end_hours))
+    seen = rows.filter((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)) & (F.col("received_at") <= F.lit(at)))
+    return rollup(cl.dedup_first(seen, ["source_id", "time"], "seq_no"))
 
 
 def refreshed_state(rows: DataFrame, as_of: str, rollup=sr.consumption_daily,
@@ -157,10 +156,10 @@ def _refresh(spark: SparkSession, tables_dir: str, raw_name: str, rollup, as_of:
     night, last = dt.datetime.fromisoformat(as_of), _last_refresh(spark, store, name)
     if last is None or last > night:
         _write_buckets(store, refreshed_state(rows, as_of, rollup), "day", name, all_of_them=True)
-        last = night
-    for late in range(min(1, (night - last).days), (night - last).days + 1):
-        at = str(last + dt.timedelta(days=late))
-        _write_buckets(store, refreshed_days(rows, at, rollup), "day", name)
+    else:
+        for late in range(min(1, (night - last).days), (night - last).days + 1):
+            at = str(last + dt.timedelta(days=late))
+            _write_buckets(store, refreshed_days(rows, at, rollup), "day", name)
     _mark_refresh(spark, store, name, as_of)
     return store.read(spark, name)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +44,6 @@ def deduped(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     return cl.dedup_first(df, [spec.key, "time"], spec.order)
 
 
-def despiked(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    spec = SPECS[dataset]
-    return cl.despike_mad(reused(deduped(spark, tables_dir, dataset)), spec.key, spec.primary)
-
-
-def cleaned_anew(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
-    """Cleaned hourly series of ``dataset``, always computed from the raw table."""
-    return cl.clean_despiked(despiked(spark, tables_dir, dataset), SPECS[dataset])
-
-
 def derived(spark: SparkSession, tables_dir: str, name: str, datasets: tuple[str, ...],
             make: Callable[[], DataFrame], by_month: str | None = None) -> DataFrame:
     """The stored table ``name``, built by ``make`` unless it is there and up to date.
@@ -79,13 +70,28 @@ def derived(spark: SparkSession, tables_dir: str, name: str, datasets: tuple[str
     return found.withColumn("ym", F.col("ym").cast("string")) if by_month else found
 
 
+def despiked(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """First arrivals with spikes removed and marked in ``is_spike``; cleaning, its report and its single steps start here."""
+    spec = SPECS[dataset]
+    return derived(spark, tables_dir, f"despiked/{dataset}", (dataset,), lambda: cl.despike_mad(
+        reused(deduped(spark, tables_dir, dataset)), spec.key, spec.primary))
+
+
 def cleaned(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     """Cleaned hourly series of ``dataset``: 'consumption', 'generation' or 'weather'."""
-    return derived(spark, tables_dir, f"clean_series/{dataset}", (dataset,), lambda: cleaned_anew(spark, tables_dir, dataset))
+    return derived(spark, tables_dir, f"clean_series/{dataset}", (dataset,), lambda: cl.clean_despiked(
+        despiked(spark, tables_dir, dataset), SPECS[dataset]))
 
 
-def cleaned_with_report(spark: SparkSession, tables_dir: str, dataset: str) -> tuple[DataFrame, DataFrame]:
-    spec = SPECS[dataset]
-    d = reused(despiked(spark, tables_dir, dataset))
-    clean = cl.clean_despiked(d, spec)
-    return clean, cl.cleaning_stats(d, clean, spec, dataset)
+def cleaning_stats(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """What cleaning did to each series of ``dataset``."""
+    return derived(spark, tables_dir, f"cleaning_stats/{dataset}", (dataset,), lambda: cl.cleaning_stats(
+        despiked(spark, tables_dir, dataset), cleaned(spark, tables_dir, dataset), SPECS[dataset], dataset))
+
+
+def clean_all(spark: SparkSession, tables_dir: str) -> None:
+    """Bring all cleaned series and their reports up to date, side by side, as none of them fills a cluster alone."""
+    prepare(spark)
+    ship_package(spark)
+    with ThreadPoolExecutor(len(SPECS)) as pool:
+        list(pool.map(lambda dataset: cleaning_stats(spark, tables_dir, dataset), SPECS))

@@ -213,7 +213,7 @@ def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from functools import reduce
     parts = []
     for ds in inputs.SPECS:
-        clean, report = inputs.cleaned_with_report(spark, tables_dir, ds)
+        clean, report = inputs.cleaned(spark, tables_dir, ds), inputs.cleaning_stats(spark, tables_dir, ds)
         raw = report.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("long").alias("raw_rows"))
         kept = clean.agg(F.count(F.lit(1)).alias("clean_rows"), F.round(F.lit(100.0) * F.avg("completeness"), 2).alias("completeness_pct"))
         parts.append(raw.join(kept).select(F.lit(ds).alias("dataset"), "*"))
@@ -228,7 +228,7 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter one row of headline load, model and coverage figures."""
     from meterflow.plans.forecasting import best_model_frame
     fs = feature_stats_frame(spark, tables_dir)
-    rep = inputs.cleaned_with_report(spark, tables_dir, "consumption")[1].select(
+    rep = inputs.cleaning_stats(spark, tables_dir, "consumption").select(
         F.col("series_id").alias("source_id"), F.col("mean_completeness").alias("completeness"))
     best = best_model_frame(spark, tables_dir).select(
         "source_id", "best_model", "best_mape", "rmse_gain_pct")

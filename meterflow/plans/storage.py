@@ -17,6 +17,7 @@ from meterflow.operators import forecasting as fc
 from meterflow.operators import rollups as ru
 from meterflow.plans import inputs
 from meterflow.plans.cleaning import CLEAN_SCHEMAS, cleaning_report_frame
+from meterflow.plans.forecasting import best_model_of, forecasts_of, judged_metrics
 from meterflow.plans.reports import feature_summary
 from meterflow.schemas import CLEAN_CONSUMPTION, CLEANING_REPORT, RAW_TABLES
 from meterflow.sources import catalog
@@ -210,8 +211,9 @@ def _audit_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def store_facts_counts(spark: SparkSession, tables_dir: str, store: Store) -> dict[str, int]:
     counts = {}
+    inputs.clean_all(spark, tables_dir)
     for dataset in FACT_TABLES:
-        clean = inputs.cleaned_anew(spark, tables_dir, dataset)
+        clean = inputs.cleaned(spark, tables_dir, dataset)
         if dataset != "weather":
             clean = clean.withColumn("ym", F.date_format("time", "yyyy-MM"))
             counts[dataset] = store.replace(clean, dataset, partition_by=["ym"])
@@ -266,17 +268,9 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> dict[str, int]:
     counts.update(build_feature_counts(spark, store))
     feats = store.read(spark, "consumption_features_hourly")
     split = inputs.reused(fc.chronological_split(fc.supervised(feats)))
-    test = split.filter(F.col("split") == "test").select(
-        "source_id", "time", F.col("active_power_kwh").alias("actual"), F.col("lag_168h").alias("seasonal_naive"))
-    ridge = fc.ridge_predict(split, fc.ridge_fit(split)).select("source_id", "time", F.col("prediction").alias("ridge"))
-    mlp = fc.mlp_forecast(fc.standard_scale(split)).select("source_id", "time", F.col("prediction").alias("mlp"))
-    table = test.join(ridge, ["source_id", "time"], "left").join(mlp, ["source_id", "time"], "left")
-    counts["forecasts"] = store.replace(table, "forecasts")
-    forecasts = store.read(spark, "forecasts")
-    counts["evaluation_summary"] = store.replace(fc.forecast_metrics(forecasts), "evaluation_summary")
-    from meterflow.plans.forecasting import best_model_of
-    store.replace(best_model_of(store.read(spark, "evaluation_summary"), split),
-                  "model_stats_json", fmt="json")
+    counts["forecasts"] = store.replace(forecasts_of(split), "forecasts")
+    counts["evaluation_summary"] = store.replace(judged_metrics(store.read(spark, "forecasts"), split), "evaluation_summary")
+    store.replace(best_model_of(store.read(spark, "evaluation_summary"), split), "model_stats_json", fmt="json")
     load = stored_clean(spark, store, "consumption").select("source_id", "time", "active_power_kwh")
     injected = an.inject_faults(load)
     flags = an.detect(injected.select("source_id", "time", F.col("value").alias("active_power_kwh")))
