@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SIDE, WIDTH = 16, 3
 PAIRS_PER_ENTRY = 32
+#: Texts that Spark hands to Python at once; each running task holds several copies of them on both sides.
+BATCH_BYTES = 8 << 20
 #: Length of a folded shingle set: 32 numbers of 64 bits.
 FOLDED = 32
 
@@ -228,6 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeated rows share their component. An empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = scratch.save(docs.mapInArrow(_sketches, _SKETCH))
     # Documents with the same set of shingles are one class; only its first goes on.
