@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators import forecasting as fc
-from meterflow.operators import outlook
+from meterflow.operators import outlook, recurrent
 from meterflow.operators.features import FEATURES, TARGET, with_rolling
 from meterflow.operators.stats import equal_width_bin
 from meterflow.plans.features import features_frame
@@ -196,6 +196,12 @@ def lookback_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.filter(F.col("_r") > SEQUENCE_ROWS).select("source_id", "time", "split", "seq", "y")
 
 
+def sequence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter recurrent forecasts of the hold-out hours, each from the 168 rows before it; stored while the input is unchanged."""
+    return derived(spark, tables_dir, "sequence_forecasts", ("consumption", "weather"),
+                   lambda: recurrent.sequence_forecast(fc.standard_scale(split_frame(spark, tables_dir))))
+
+
 def day_ahead_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every meter's next day of hourly load, forecast each midnight of the final 60 days from what is known by then."""
     return outlook.day_ahead(cleaned(spark, tables_dir, "consumption"))
