@@ -15,6 +15,8 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 #: Rows that costs and rejections are estimated on. The order of the rules follows from them, not what is kept.
 SAMPLE_ROWS = 1000
+#: How often a rule is tried on each row of the sample, so that its own work outweighs that of starting a job.
+TRIALS = 10
 SPACES = " \t\n\x0b\f\r"
 
 
@@ -64,14 +66,49 @@ def text_counts(docs: DataFrame) -> DataFrame:
                                      F.lit(0)).cast("long")).drop("_sorted", "_starts")
 
 
+def rule_costs(sample: DataFrame, conditions: dict[str, Column]) -> dict[str, float]:
+    """Seconds that each condition takes on the sample, tried ``TRIALS`` times a row.
+
+    What a job takes without any condition is subtracted. The faster of two runs
+    counts, as the first one also compiles the condition.
+    """
+    repeated = sample.withColumn("_trial", F.explode(F.sequence(F.lit(1), F.lit(TRIALS))))
+
+    def seconds(condition: Column) -> float:
+        runs = []
+        for _ in range(2):
+            began = time.perf_counter()
+            # A new frame each time: one that was collected before keeps its shuffled rows.
+            repeated.agg(F.count_if(condition & (F.col("_trial") > 0))).collect()
+            runs.append(time.perf_counter() - began)
+        return min(runs)
+
+    # Reads the text as the rules do, but does nothing with it.
+    idle = seconds(F.col("text").isNotNull() & (F.col("n_words") + F.col("word_chars") + F.col("n_symbols") + F.col("n_dup_lines") >= 0))
+    return {name: max(seconds(condition) - idle, 1e-3) for name, condition in conditions.items()}
+
+
+def best_order(costs: dict[str, float], rejections: list[tuple[frozenset[str], int]]) -> list[str]:
+    """Rules by what they reject for their cost, each judged on the rows that the ones before it leave.
+
+    ``rejections`` counts the rows for each set of rules that reject them.
+    """
+    order = []
+    while len(order) < len(costs):
+        left = [(names, n) for names, n in rejections if names.isdisjoint(order)]
+        worth = {name: (sum(n for names, n in left if name in names) / cost, -cost)
+                 for name, cost in costs.items() if name not in order}
+        order.append(max(worth, key=worth.get))
+    return order
+
+
 def cascade(sample: DataFrame, conditions: dict[str, Column]) -> list[str]:
-    """Names of the conditions, those first that reject most of the sample per second."""
-    worth = {}
-    for name, condition in conditions.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(condition)).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
-    return sorted(worth, key=worth.get, reverse=True)
+    """Names of the conditions in the order that settles most of the sample for the least work."""
+    verdicts = sample.select(*[F.coalesce(c, F.lit(False)).alias(name) for name, c in conditions.items()])
+    # At most one row for each set of rules.
+    groups = verdicts.groupBy(*conditions).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    return best_order(rule_costs(sample, conditions),
+                      [(frozenset(name for name in conditions if g[name]), g["_rows"]) for g in groups])
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -88,10 +125,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     conditions = rules()
-    sample = scratch.save(text_counts(docs.sample(0.05, seed=5).limit(SAMPLE_ROWS)))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    sample = scratch.save(text_counts(docs.sample(0.05, seed=5).limit(SAMPLE_ROWS)).filter(~failed))
     order = cascade(sample, conditions)
     scratch.drop(sample)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rejected = reduce(lambda chain, name: chain.when(conditions[name], False), order, F.when(failed, False)).otherwise(True)
     return text_counts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                     failed.alias("base_failed"), rejected.alias("kept"))

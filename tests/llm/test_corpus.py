@@ -291,10 +291,28 @@ def test_quality_counts_match_brute_force(docs, none):
         twice = {w for w in windows if windows.count(w) > 1} if len(words) < 1000 else set()
         repeated = {i + k for i, w in enumerate(windows) if w in twice for k in range(8)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in text.split("\n") if line.strip(" \t\n\x0b\f\r")]
+        assert (r.n_symbols, r.n_dup_lines) == (sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 20) and r.kept == (not r.base_failed)
     assert quality.judge_quality(none).count() == 0
 
 
+def test_symbols_and_repeated_lines_are_counted(spark):
+    text = "a # b\n\n \na # b\nc|d <e>\na # b\n \nc|d <e> "
+    (r,) = quality.judge_quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (r.n_symbols, r.n_dup_lines) == (9, 2)
+
+
+def test_rules_are_ordered_by_what_they_reject_for_their_cost(spark):
+    rejections = [(frozenset("ab"), 50), (frozenset("b"), 5), (frozenset("c"), 20), (frozenset(), 900)]
+    # Once a has run, b rejects 5 more rows only, so c goes before it.
+    assert quality.best_order({"a": 1.0, "b": 1.5, "c": 1.0, "d": 0.1}, rejections) == ["a", "c", "b", "d"]
+    assert sorted(quality.best_order({"a": 1.0, "b": 2.0}, [])) == ["a", "b"]
+    sample = quality.text_counts(spark.createDataFrame([(i, " ".join(prose(i, 400))) for i in range(200)], "doc_id long, text string"))
+    slow = F.length(F.regexp_replace("text", r"[^\p{L}]+", "")) > 0
+    assert quality.cascade(sample, {"slow": slow, "fast": F.col("n_words") > 0}) == ["fast", "slow"]
+
+
 def test_repeated_windows_and_junk_fail(spark):
     clean, loop = " ".join(prose(30, 60)), " ".join(prose(31, 10) * 4)
     frame = spark.createDataFrame([(1, clean), (2, loop), (3, clean.replace(" ", "$$ "))], "doc_id long, text string")
