@@ -126,9 +126,16 @@ def refreshed_state(rows: DataFrame, as_of: str, rollup=sr.consumption_daily,
     return rollup(cl.dedup_first(seen, ["source_id", "time"], "seq_no"))
 
 
-def _write_buckets(store: Store, rollup: DataFrame, bucket: str, name: str, all_of_them: bool = False) -> None:
-    """Store a rollup in one folder per bucket; folders of buckets that ``rollup`` lacks stay unless it has all."""
-    laid = rollup.withColumn("d", F.date_format(bucket, "yyyy-MM-dd")).repartition("d")
+def _write_buckets(store: Store, rollup: DataFrame, bucket: str, name: str, all_of_them: bool = False,
+                   settled_before: dt.datetime | None = None) -> None:
+    """Store a rollup in one folder per bucket; folders of buckets that ``rollup`` lacks stay unless it has all.
+
+    Days before ``settled_before`` are never written again, so they share a folder per month.
+    """
+    folder = F.date_format(bucket, "yyyy-MM-dd")
+    if settled_before:
+        folder = F.when(F.col(bucket) < F.lit(settled_before), F.date_format(bucket, "yyyy-MM")).otherwise(folder)
+    laid = rollup.withColumn("d", folder).repartition("d", bucket)
     write_counted(laid, store.path(name), partition_by=["d"], partitionOverwriteMode="static" if all_of_them else "dynamic")
 
 
@@ -155,7 +162,8 @@ def _refresh(spark: SparkSession, tables_dir: str, raw_name: str, rollup, as_of:
     rows, _ = _usable(inputs.raw(spark, tables_dir, raw_name), inputs.raw(spark, tables_dir, "meter_sources"))
     night, last = dt.datetime.fromisoformat(as_of), _last_refresh(spark, store, name)
     if last is None or last > night:
-        _write_buckets(store, refreshed_state(rows, as_of, rollup), "day", name, all_of_them=True)
+        _write_buckets(store, refreshed_state(rows, as_of, rollup), "day", name, all_of_them=True,
+                       settled_before=night - dt.timedelta(days=REFRESH_START_DAYS))
     else:
         for late in range(min(1, (night - last).days), (night - last).days + 1):
             at = str(last + dt.timedelta(days=late))
