@@ -126,8 +126,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     conditions = rules()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    sample = scratch.save(text_counts(docs.sample(0.05, seed=5).limit(SAMPLE_ROWS)).filter(~failed))
-    order = cascade(sample, conditions)
+    sample = scratch.save(text_counts(docs.sample(0.05, seed=5).limit(SAMPLE_ROWS)))
+    # Only once the counts are stored: a filter on computed ones would count anew for every word.
+    order = cascade(sample.filter(~failed), conditions)
     scratch.drop(sample)
     rejected = reduce(lambda chain, name: chain.when(conditions[name], False), order, F.when(failed, False)).otherwise(True)
     return text_counts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
