@@ -95,7 +95,7 @@ def fault_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def online_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags for readings as they arrive, each judged against its meter's history so far; appended to a stored table."""
     inputs.raw(spark, tables_dir, "meter_readings")
-    root = Store.for_input(spark, tables_dir).path("streams/reading_alerts")
+    root = Store.for_input(spark, tables_dir).path("streams/judged_readings")
     readings = usable(stream_raw(spark, tables_dir, "meter_readings"), inputs.raw(spark, tables_dir, "meter_sources"), GRID_START, GRID_END)
     judge_arrivals(readings, f"{root}/judged", f"{root}/_checkpoint")
     return spark.read.schema(JUDGED).parquet(f"{root}/judged")

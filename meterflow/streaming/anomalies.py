@@ -1,8 +1,8 @@
 """Anomaly flags for readings as they arrive, each judged once against its meter's earlier arrivals.
 
-The state of a meter is small and split: the loads seen per hour of day and
-month, and which hours of each day arrived and looked suspicious. A micro-batch
-reads and writes only the parts that its readings touch.
+The state of a meter is small and split by month: the loads seen per hour of
+day, and which hours arrived and looked suspicious. A micro-batch reads and
+writes each month that its readings touch once.
 """
 
 from __future__ import annotations
@@ -24,54 +24,70 @@ JUDGED = "source_id long, time timestamp, value double, expected double, z doubl
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def deviation(value: float, history: list[float]) -> tuple[float, float, float] | None:
-    """Expected load, difference from it and robust z against earlier loads; None with too few."""
-    if len(history) < MIN_HISTORY:
-        return None
-    past = np.array(history)
-    expected = float(np.median(past))
-    mad = float(np.median(np.abs(past - expected)))
-    return expected, value - expected, (value - expected) / (MAD_SCALE * mad) if mad else 0.0
+def deviations(loads: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected load and robust z of each load but the first ``known``, against all loads before it; NaN with too few."""
+    n = np.arange(known, len(loads))
+    row = np.arange(len(n))
+    unclear = (n < MIN_HISTORY) | (np.isnan(loads).cumsum()[n - 1] > 0)
+
+    def median(values):
+        # What is not yet known sorts to the end.
+        values = np.sort(np.where(np.arange(len(loads)) < n[:, None], values, np.inf), axis=1)
+        return (values[row, np.maximum(n - 1, 0) // 2] + values[row, n // 2]) / 2
+
+    with np.errstate(invalid="ignore", divide="ignore"):
+        expected = np.where(unclear, np.nan, median(loads))
+        mad = median(np.abs(loads - expected[:, None]))
+        z = np.where(mad == 0, 0.0, (loads[known:] - expected) / (MAD_SCALE * mad))
+    return expected, np.where(unclear, np.nan, z)
 
 
 class ArrivalJudge(StatefulProcessor):
     """Judges one meter's readings in the order of their arrival."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getMapState("history", "month int, hour int", "loads array<double>")
-        # Bit h of each number stands for hour h of the day.
-        self.days = handle.getMapState("days", "day int", "arrived int, suspicious int")
+        # A month's loads, hour after hour of the day, each in the order of arrival.
+        self.history = handle.getMapState("history", "month int", "sizes array<int>, loads array<double>")
+        # Hours since 1970 by calendar month.
+        self.hours = handle.getMapState("hours", "month int", "arrived array<int>, suspicious array<int>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values(["received_at", "seq_no"])
-        history, days, judged = {}, {}, []
-
-        def day(number: int) -> list[int]:
-            if number not in days:
-                days[number] = list(self.days.getValue((number,))) if self.days.containsKey((number,)) else [0, 0]
-            return days[number]
-
-        for time, value in zip(batch["time"], batch["active_power_kwh"]):
-            number, hour = time.toordinal(), time.hour
-            if day(number)[0] >> hour & 1:
-                continue
-            slot = time.month, hour
-            if slot not in history:
-                history[slot] = list(self.history.getValue(slot)[0]) if self.history.containsKey(slot) else []
-            expected, resid, z = deviation(value, history[slot]) or (None, 0.0, 0.0)
-            suspicious = abs(z) > SUSTAINED_Z and abs(resid) > SUSTAINED_RESID
-            before = day(number)[1] >> hour - 1 & 1 if hour else day(number - 1)[1] >> 23 & 1
-            spike = abs(z) > SPIKE_Z and abs(resid) > SPIKE_RESID
-            judged.append((key[0], time, value, expected, None if expected is None else round(z, 3), suspicious, suspicious and bool(before) or spike))
-            history[slot].append(value)
-            days[number] = [days[number][0] | 1 << hour, days[number][1] | int(suspicious) << hour]
-        for slot, loads in history.items():
-            self.history.updateValue(slot, (loads,))
-        for number, seen in days.items():
-            if seen[0]:
-                self.days.updateValue((number,), tuple(seen))
-        yield pd.DataFrame(judged, columns=["source_id", "time", "value", "expected", "z", "suspicious", "is_anomaly"]).astype(
-            {"expected": "float64", "z": "float64"})
+        batch["at"] = batch["time"].to_numpy().astype("datetime64[h]").astype(np.int64)
+        batch = batch.drop_duplicates("at")
+        calendar = batch["at"].to_numpy().astype("datetime64[h]").astype("datetime64[M]").astype(np.int64)
+        # The hour before a month's first one counts too.
+        seen = {m: tuple(map(list, self.hours.getValue((m,)))) if self.hours.containsKey((m,)) else ([], [])
+                for m in {int(m) - back for m in np.unique(calendar) for back in (0, 1)}}
+        new = ~np.isin(batch["at"], [at for arrived, _ in seen.values() for at in arrived])
+        batch, calendar = batch[new], calendar[new]
+        at, value = batch["at"].to_numpy(), batch["active_power_kwh"].to_numpy(float)
+        expected, z = np.full(len(at), np.nan), np.full(len(at), np.nan)
+        for month in np.unique(calendar % 12).tolist():
+            sizes, loads = self.history.getValue((month + 1,)) if self.history.containsKey((month + 1,)) else ([0] * 24, [])
+            past = np.split(np.array(loads, float), np.cumsum(sizes)[:-1])
+            for hour in range(24):
+                here = np.flatnonzero((calendar % 12 == month) & (at % 24 == hour))
+                if len(here):
+                    known = len(past[hour])
+                    past[hour] = np.append(past[hour], value[here])
+                    expected[here], z[here] = deviations(past[hour], known)
+            self.history.updateValue((month + 1,), ([len(p) for p in past], np.concatenate(past).tolist()))
+        resid = np.abs(value - expected)
+        suspicious = (np.abs(z) > SUSTAINED_Z) & (resid > SUSTAINED_RESID)
+        anomaly = (np.abs(z) > SPIKE_Z) & (resid > SPIKE_RESID)
+        marked = {hour for _, found in seen.values() for hour in found}
+        for i in np.flatnonzero(suspicious).tolist():
+            # Only an hour that arrived earlier can confirm this one.
+            anomaly[i] |= int(at[i]) - 1 in marked
+            marked.add(int(at[i]))
+        for month in np.unique(calendar).tolist():
+            here = calendar == month
+            arrived, found = seen[month]
+            self.hours.updateValue((month,), (arrived + at[here].tolist(), found + at[here & suspicious].tolist()))
+        yield pd.DataFrame({
+            "source_id": key[0], "time": batch["time"].to_numpy(), "value": value, "expected": expected,
+            "z": [round(x, 3) for x in z.tolist()], "suspicious": suspicious, "is_anomaly": anomaly}).astype({"z": "float64"})
 
     def close(self) -> None:
         pass

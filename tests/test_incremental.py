@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.plans import incremental, incremental_sql, storage
+from meterflow.plans import anomalies, incremental, incremental_sql, storage
 from meterflow.schemas import METER_READINGS
 from meterflow.sources.store import Store
+from meterflow.streaming.anomalies import MIN_HISTORY, deviations
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 
@@ -97,3 +99,32 @@ def test_stream_resumes_where_it_stopped(spark, tmp_path, store):
     late = store.read(spark, "streams/consumption_daily/late_rows")
     assert [r.seq_no for r in late.select("seq_no").collect()] == [4]
     assert late.agg(F.sum("active_power_kwh")).first()[0] == 9.0
+
+
+def test_files_that_wait_share_a_micro_batch(spark, tmp_path, store):
+    """One made-up meter; each of its four readings comes in a file of its own."""
+    day = dt.datetime(2024, 3, 1)
+    for hour in range(4):
+        row = (7, hour, day + dt.timedelta(hours=hour), 1.0, None, None, None, None, None, None, day + dt.timedelta(hours=hour + 1))
+        spark.createDataFrame([row], METER_READINGS).coalesce(1).write.mode("append").parquet(str(tmp_path / "meter_readings.parquet"))
+    spark.createDataFrame([(7, "mtr-7", "consumption", None, None, "1 h")], (
+        "source_id long, name string, domain string, provider string, license string, native_resolution string")).write.parquet(
+        str(tmp_path / "meter_sources.parquet"))
+    assert [r.n_rows for r in incremental.streaming_daily_rollup(spark, str(tmp_path)).collect()] == [4]
+    assert anomalies.online_anomaly_detection(spark, str(tmp_path)).count() == 4
+    commits = lambda name: [f for f in os.listdir(store.path(f"streams/{name}/_checkpoint/commits")) if f.isdigit()]
+    assert commits("consumption_daily") == commits("judged_readings") == ["0"]
+
+
+def test_loads_are_judged_against_all_earlier_ones():
+    loads = np.random.default_rng(5).normal(2, 1, 40).round(1)
+    for known in (0, 3, 20):
+        expected, z = deviations(loads, known)
+        for i in range(known, len(loads)):
+            past = loads[:i]
+            if i < MIN_HISTORY:
+                assert np.isnan(expected[i - known]) and np.isnan(z[i - known])
+                continue
+            mad = np.median(np.abs(past - np.median(past)))
+            assert expected[i - known] == np.median(past)
+            assert np.isclose(z[i - known], (loads[i] - np.median(past)) / (1.4826 * mad) if mad else 0)
