@@ -70,3 +70,11 @@ def test_long_meters_beat_last_week(spark, sf01):
         lambda g: pd.Series([np.sqrt(((g[c] - g.actual) ** 2).mean()) for c in ("prediction", "naive")]), include_groups=False)
     print(errors.join(rows.set_index("source_id")))
     assert errors[0].median() < errors[1].median()
+
+
+def test_stored_look_back_sequences_take_little_more_than_their_hours(spark, sf01, tmp_path):
+    """Neighbouring sequences share all rows but one, so a table of them must not take the room of each in full."""
+    forecasting.lookback_sequences(spark, sf01).write.parquet(str(tmp_path / "sequences"))
+    rows = spark.read.parquet(str(tmp_path / "sequences")).count()
+    taken = sum(f.stat().st_size for f in (tmp_path / "sequences").glob("*.parquet"))
+    assert rows and taken < rows * recurrent.LOOKBACK_ROWS * len(FEATURES) * 8 / 40
