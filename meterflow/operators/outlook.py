@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.functions import calendar as cal
 from meterflow.operators.features import FEATURES, TARGET
 from meterflow.operators.forecasting import HOLDOUT_DAYS, RIDGE_ALPHA, linear, ridge_fit
+from meterflow.session import reused
 
 MIN_ROWS = 168
 #: Training rows at which a series' own departure from the common model counts half.
@@ -62,7 +63,7 @@ def day_ahead(load: DataFrame, key: str = "source_id", value: str = TARGET, days
     # A series has at most one row per hour, so its rows fit one window whatever the fleet's size.
     rows = with_day_features(load.select(key, "time", value), key, value).join(split, key)
     issued = F.date_trunc("day", "time")
-    rows = rows.withColumns({"issued_at": issued, "split": F.when(F.col("time") <= F.col("_split"), "train").when(issued > F.col("_split"), "test")})
+    rows = reused(rows.withColumns({"issued_at": issued, "split": F.when(F.col("time") <= F.col("_split"), "train").when(issued > F.col("_split"), "test")}))
     enough = rows.filter("split = 'train'").groupBy(key).count().filter(F.col("count") >= MIN_ROWS).select(key)
     fitted = ridge_fit(rows.na.drop(subset=list(DAY_FEATURES)), key, features=DAY_FEATURES, target=value)
     return rows.filter("split = 'test'").join(enough, key, "left_semi").join(fitted, key).select(

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.timeparse import parse_utc
 from meterflow.operators.features import exponential_smoothing
+from meterflow.operators.forecasting import chronological_split
 from meterflow.operators.stats import pearson
 from meterflow.plans.incremental import incremental_ingest
+from meterflow.session import prepare
 from meterflow.sources.catalog import inventory
 from meterflow.sources.store import Store
 
@@ -50,3 +52,21 @@ def test_second_ingest_loads_nothing(spark, sf01, tmp_path):
         assert first == Store(str(tmp_path)).read(spark, "ingested_readings").count()
     finally:
         spark.conf.unset("spark.meterflow.store")
+
+
+def test_statistics_of_a_series_do_not_move_its_rows(spark):
+    hours = spark.range(1_000_000).select((F.col("id") % 3).alias("source_id"), F.timestamp_seconds(F.col("id") * 1200).alias("time"), F.rand(1).alias("load"))
+    split = chronological_split(hours)
+    assert "Exchange hashpartitioning" not in split._jdf.queryExecution().executedPlan().toString()
+    assert split.count() == 1_000_000 and split.filter("split = 'test'").count() == 60 * 24 * 3
+
+
+def test_shuffled_rows_are_read_in_small_tasks(spark):
+    prepare(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(3_000_000).select("id", *[F.rand(i).alias(f"r{i}") for i in range(3)])
+        assert rows.repartition("id").rdd.getNumPartitions() >= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
