@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.session import reused
+
 MAD_SCALE = 1.4826
 SUSTAINED_Z, SUSTAINED_RESID = 3.5, 0.30
 SPIKE_Z, SPIKE_RESID = 6.0, 0.6
@@ -99,9 +101,11 @@ def inject_faults(series: DataFrame, key: str = "source_id", value: str = "activ
     one-row spikes scaled by 3.2-4.5, away from both ends; overlaps multiply.
 
     Returns (key, time, value, truth) for series with more than ``min_rows`` rows.
+    The numbered rows and the few faults are stored: the first are read for each
+    kind of fault, the second are small enough to leave the rows where they are.
     """
-    s = positions(series.select(key, "time", value), key).filter(F.col("n") > min_rows)
-    factors = _fault_rows(fault_events(s, key, seed)).groupBy(key, "pos").agg(F.product("factor").alias("_f"))
+    s = reused(positions(series.select(key, "time", value), key).filter(F.col("n") > min_rows))
+    factors = reused(_fault_rows(fault_events(s, key, seed)).groupBy(key, "pos").agg(F.product("factor").alias("_f")))
     out = s.join(factors, [key, "pos"], "left")
     return out.select(key, "time", (F.col(value) * F.coalesce("_f", F.lit(1.0))).alias("value"),
                       F.col("_f").isNotNull().alias("truth"))

@@ -55,7 +55,7 @@ def inject_labelled_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _backtest(spark, tables_dir):
-    injected = an.inject_faults(_clean(spark, tables_dir))
+    injected = inputs.reused(an.inject_faults(_clean(spark, tables_dir)))
     flags = an.detect(injected.select("source_id", "time", F.col("value").alias("active_power_kwh")))
     return flags.join(injected.select("source_id", "time", "truth"), ["source_id", "time"])
 

@@ -1,7 +1,10 @@
 """Statistics per series are joined, and stored tables read, without moving or copying the rows once more."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from meterflow.operators import anomalies as an
 from meterflow.operators.cleaning import series_median
 from meterflow.plans import reports
 from meterflow.session import prepare
@@ -18,6 +21,15 @@ def test_medians_leave_the_readings_where_they_are(spark):
     assert {tuple(r) for r in median.collect()} == {(1, 4.0), (2, 4.0)}
 
 
+def test_faults_are_drawn_once(spark):
+    start = dt.datetime(2024, 1, 1)
+    load = spark.createDataFrame([(1, start + dt.timedelta(hours=h), 1.0) for h in range(2100)],
+                                 "source_id long, time timestamp, active_power_kwh double")
+    injected = an.inject_faults(load)
+    assert "Window" not in plan(injected)
+    assert injected.count() == 2100 and 0 < injected.filter("truth").count() == injected.filter("value != 1.0").count()
+
+
 def test_correlations_read_the_stored_features(spark, sf01):
     files = reports.weather_correlations(spark, sf01).inputFiles()
     assert files and all("/features/hourly-" in f for f in files)
