@@ -81,9 +81,9 @@ def anomaly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fault_event_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per injected fault, whether the detector noticed it and after how many rows; recall and delay per meter stored."""
     series = _clean(spark, tables_dir)
-    injected = an.inject_faults(series)
+    injected = inputs.reused(an.inject_faults(series))
     flags = an.detect(injected.select("source_id", "time", F.col("value").alias("active_power_kwh")))
-    drawn = an.fault_events(an.positions(series).filter(F.col("n") > an.MIN_ROWS))
+    drawn = an.fault_events(inputs.reused(an.positions(series).filter(F.col("n") > an.MIN_ROWS)))
     store = Store.for_input(spark, tables_dir)
     store.replace(an.event_scores(drawn, flags), "fault_events")
     events = store.read(spark, "fault_events")
