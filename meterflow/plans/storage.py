@@ -272,7 +272,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> dict[str, int]:
     counts["evaluation_summary"] = store.replace(judged_metrics(store.read(spark, "forecasts"), split), "evaluation_summary")
     store.replace(best_model_of(store.read(spark, "evaluation_summary"), split), "model_stats_json", fmt="json")
     load = stored_clean(spark, store, "consumption").select("source_id", "time", "active_power_kwh")
-    injected = an.inject_faults(load)
+    injected = inputs.reused(an.inject_faults(load))
     flags = an.detect(injected.select("source_id", "time", F.col("value").alias("active_power_kwh")))
     counts["anomaly_flags"] = store.replace(flags, "anomaly_flags")
     scored = store.read(spark, "anomaly_flags").join(injected.select("source_id", "time", "truth"),
