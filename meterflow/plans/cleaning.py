@@ -3,11 +3,13 @@ series, plus the single cleaning steps on their own."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.timegrid import pos_time
 from meterflow.operators import cleaning as cl
 from meterflow.plans import inputs
 from meterflow.schemas import CLEAN_CONSUMPTION, CLEAN_GENERATION, CLEAN_WEATHER, CLEANING_REPORT
@@ -85,10 +87,13 @@ def align_hourly_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _interpolated_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full grid after gap filling, with the readings in ``_orig``; gaps are filled before the grid is spread out."""
     d = inputs.despiked(spark, tables_dir, "consumption")
-    grid = cl.align_to_grid(d, "source_id", ["active_power_kwh"])
-    grid = grid.withColumn("_orig", F.col("active_power_kwh"))
-    return cl.interpolate_linear(grid, "source_id", "pos", ["active_power_kwh"])
+    spec = replace(cl.CONSUMPTION, measures=("active_power_kwh",))
+    rows = cl.gap_candidates(cl.on_grid_rows(d, spec), spec).withColumn("_orig", F.col("active_power_kwh"))
+    filled = cl.interpolate_linear(rows, "source_id", "pos", ["active_power_kwh"])
+    timed = filled.withColumn("time", pos_time(F.col("pos"), spec.start))
+    return cl.align_to_grid(timed, "source_id", ["active_power_kwh", "_orig"], keys=d)
 
 
 def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

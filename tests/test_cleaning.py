@@ -29,6 +29,19 @@ def test_interpolate_short_gap_between_sparse_positions(spark):
     assert [(r.pos, r.v) for r in out.collect()] == [(0, 1.0), (1, 2.0), (2, 3.0), (3, 4.0)]
 
 
+def test_grid_covers_every_hour_and_only_readings_are_shuffled(spark):
+    t0 = dt.datetime(2023, 1, 1)
+    rows = [(1, t0 + dt.timedelta(hours=h), float(h)) for h in (2, 3, 30, 47)] + [(2, t0, 5.0), (3, t0 + dt.timedelta(minutes=5), 7.0), (None, t0, 1.0)]
+    df = spark.createDataFrame(rows, "source_id long, time timestamp, v double")
+    grid = cl.align_to_grid(df, "source_id", ["v"], "2023-01-01", "2023-01-02")
+    got = {(r.source_id, r.pos): (r.time, r.v) for r in grid.collect()}
+    want = {(k, h): (t0 + dt.timedelta(hours=h), None) for k in (1, 2, 3, None) for h in range(48)}
+    want |= {(1, h): (t0 + dt.timedelta(hours=h), float(h)) for h in (2, 3, 30, 47)} | {(2, 0): (t0, 5.0)}
+    assert got == want and grid.count() == len(want)
+    plan = grid._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Generate") < plan.index("Window")
+
+
 def test_despike_removes_spike_and_zero_mad_rule(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (1, 4.0), (1, 100.0),
                                 (2, 0.0), (2, 0.0), (2, 0.0), (2, 0.0), (2, 1.0)], "k long, v double")
