@@ -11,8 +11,8 @@ Each micro-batch (``foreachBatch``) does three things:
 3. the daily rollup is recomputed for the months the batch touched only and
    swapped in with a dynamic partition overwrite.
 
-Merges go through a staging folder so a table is never read and overwritten
-by the same write. The query is checkpointed, so a restart resumes after the
+Merges with stored months go through a staging folder so a table is never read
+and overwritten by the same write; months that are new are written at once. The query is checkpointed, so a restart resumes after the
 last committed batch.
 """
 
@@ -41,13 +41,24 @@ def on_time(lateness_days: int = LATENESS_DAYS):
     return F.col("received_at") < day + F.expr(f"INTERVAL {lateness_days + 1} DAYS")
 
 
+def _write_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions present in ``df`` at ``path``, which ``df`` does not read."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
 def _swap_partitions(df: DataFrame, path: str, staging_root: str, partition: str) -> None:
     """Replace the partitions present in ``df`` at ``path``, staging the rows first."""
-    spark = df.sparkSession
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     df.write.mode("overwrite").partitionBy(partition).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    _write_partitions(df.sparkSession.read.parquet(staging), path, partition)
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """For each series and time the row with the smallest sequence number."""
+    rest = [c for c in rows.columns if c not in ("source_id", "time")]
+    return (rows.groupBy("source_id", "time")
+            .agg(F.min_by(F.struct(*rest), F.col("seq_no")).alias("_k"))
+            .select("source_id", "time", *[F.col(f"_k.{c}").alias(c) for c in rest]))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -101,15 +112,15 @@ class DailyUpsert:
         if not days:
             return
         stored = _read_or_empty(spark, self.arrivals_path, self.arrivals_schema()).filter(F.col("d").isin(days))
-        both = stored.unionByName(fresh)
-        rest = [c for c in both.columns if c not in ("source_id", "time")]
-        merged = (both.groupBy("source_id", "time")
-                  .agg(F.min_by(F.struct(*rest), F.col("seq_no")).alias("_k"))
-                  .select("source_id", "time", *[F.col(f"_k.{c}").alias(c) for c in rest]))
-        _swap_partitions(merged, self.arrivals_path, f"{self.root}/_staging", "d")
+        known = [r.d for r in stored.select("d").distinct().collect()]
+        if known:
+            both = stored.unionByName(fresh.filter(F.col("d").isin(known)))
+            _swap_partitions(_first_arrivals(both), self.arrivals_path, f"{self.root}/_staging", "d")
+        if len(known) < len(days):
+            _write_partitions(_first_arrivals(fresh.filter(~F.col("d").isin(known))), self.arrivals_path, "d")
         touched = spark.read.schema(self.arrivals_schema()).parquet(self.arrivals_path).filter(F.col("d").isin(days))
         daily = self.rollup(touched).withColumn("d", F.date_format("day", "yyyy-MM"))
-        _swap_partitions(daily, self.daily_path, f"{self.root}/_staging", "d")
+        _write_partitions(daily, self.daily_path, "d")
 
 
 def run_daily_stream(stream: DataFrame, upsert: DailyUpsert, checkpoint: str) -> None:

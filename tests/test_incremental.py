@@ -93,9 +93,12 @@ def test_stream_resumes_where_it_stopped(spark, tmp_path, store):
     deliver([(1, 0, 2.0, 1), (2, 1, 3.0, 1)])
     total = lambda: [(r.total_kwh, r.n_rows) for r in incremental.streaming_daily_rollup(spark, str(tmp_path)).collect()]
     assert total() == [(5.0, 2)]
+    staged = lambda: os.path.exists(store.path("streams/consumption_daily/_staging"))
+    assert not staged()
     assert total() == [(5.0, 2)]
     deliver([(2, 1, 3.0, 1), (3, 2, 4.0, 2), (4, 3, 9.0, 6)])
     assert total() == [(9.0, 3)]
+    assert staged()
     late = store.read(spark, "streams/consumption_daily/late_rows")
     assert [r.seq_no for r in late.select("seq_no").collect()] == [4]
     assert late.agg(F.sum("active_power_kwh")).first()[0] == 9.0
