@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import anomalies as an
 from meterflow.operators.cleaning import series_median
 from meterflow.plans import reports
-from meterflow.session import prepare
+from meterflow.session import PARTITION_BYTES, fit_shuffles, prepare
 
 
 def plan(df):
@@ -44,3 +44,23 @@ def test_large_files_are_read_in_small_tasks(spark, tmp_path):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_shuffles_of_large_tables_start_with_more_partitions(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(name, None)
+    rows = lambda: spark.range(3_000_000).select("id", *[F.rand(i).alias(f"r{i}") for i in range(3)]).repartition("id").rdd.getNumPartitions()
+    prepare(spark)
+    # Jobs on larger tables may have raised it before.
+    spark.conf.unset(name)
+    try:
+        few = rows()
+        fit_shuffles(spark, 40 * PARTITION_BYTES)
+        many = rows()
+        fit_shuffles(spark, 10)
+        assert few <= 4 < many == rows()
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
