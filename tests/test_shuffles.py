@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import anomalies as an
 from meterflow.operators.cleaning import series_median
-from meterflow.plans import reports
+from meterflow.operators import features as ft
+from meterflow.plans import forecasting, inputs, reports
 from meterflow.session import PARTITION_BYTES, fit_shuffles, prepare
 
 
@@ -64,3 +65,17 @@ def test_shuffles_of_large_tables_start_with_more_partitions(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+def test_calendar_columns_are_not_sorted_with_the_load(spark):
+    """What the time alone tells is added above the window, not below it."""
+    load = spark.createDataFrame([], "source_id long, time timestamp, active_power_kwh double, reactive_power_kvarh double, voltage_v double, "
+                                     "intensity_a double, sub_kitchen_kwh double, sub_laundry_kwh double, sub_climate_kwh double, completeness double")
+    weather = spark.createDataFrame([], "station_id long, time timestamp, tavg_c double, tmax_c double, tmin_c double, wind_speed_ms double, precip_mm double")
+    nodes = ft.hourly_features(load, weather)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in nodes and "SIN(" in nodes.partition("Window")[0] and "SIN(" not in nodes.partition("Window")[2]
+
+
+def test_models_share_stored_supervised_rows(spark, sf01):
+    files = forecasting.supervised_frame(spark, sf01).inputFiles()
+    assert files and all("/supervised_rows-" in f for f in files)
