@@ -79,3 +79,8 @@ def test_calendar_columns_are_not_sorted_with_the_load(spark):
 def test_models_share_stored_supervised_rows(spark, sf01):
     files = forecasting.supervised_frame(spark, sf01).inputFiles()
     assert files and all("/supervised_rows-" in f for f in files)
+
+
+def test_feature_summary_reads_the_cleaned_load(spark, sf01):
+    summary = reports.feature_stats_frame(spark, sf01)
+    assert "Window" not in plan(summary) and all("/clean_series/" in f for f in summary.inputFiles())
