@@ -22,3 +22,12 @@ def test_a_step_moves_every_parameter_against_its_slope():
     # The first step of Adam is as long as the learning rate, whatever the slope.
     steep = np.abs(slope) > 1e-4
     assert steep.sum() > 15 and np.allclose((net.params - start)[steep], -0.01 * np.sign(slope)[steep], atol=1e-5)
+
+
+def test_steps_update_the_moments_in_place():
+    rng = np.random.default_rng(5)
+    net = _MLP([3, 5, 1], rng)
+    held = net.params, net.m, net.v
+    for _ in range(3):
+        net.step(rng.normal(size=(20, 3)), rng.normal(size=20))
+    assert net.params is held[0] and net.m is held[1] and net.v is held[2] and held[1].any() and held[2].any()
