@@ -81,6 +81,11 @@ def test_models_share_stored_supervised_rows(spark, sf01):
     assert files and all("/supervised_rows-" in f for f in files)
 
 
+def test_a_split_is_no_copy_of_the_supervised_rows(spark, sf01):
+    rows = set(forecasting.supervised_frame(spark, sf01).inputFiles())
+    assert rows <= set(forecasting.split_frame(spark, sf01).inputFiles())
+
+
 def test_feature_summary_reads_the_cleaned_load(spark, sf01):
     summary = reports.feature_stats_frame(spark, sf01)
     assert "Window" not in plan(summary) and all("/clean_series/" in f for f in summary.inputFiles())
