@@ -89,3 +89,8 @@ def test_a_split_is_no_copy_of_the_supervised_rows(spark, sf01):
 def test_feature_summary_reads_the_cleaned_load(spark, sf01):
     summary = reports.feature_stats_frame(spark, sf01)
     assert "Window" not in plan(summary) and all("/clean_series/" in f for f in summary.inputFiles())
+
+
+def test_first_arrivals_are_stored_once_with_what_cleaning_needs(spark, sf01):
+    rows = inputs.despiked(spark, sf01, "consumption")
+    assert any("/first_arrivals/" in f for f in rows.inputFiles()) and not {"received_at", "seq_no"} & set(rows.columns)
